@@ -1,9 +1,10 @@
 """All analyses by name, for tests."""
 
 from martlens.plans import basket, checks, customers, delivery, forecast, geo, products, profiling, sales, sketches
+from martlens.streaming import jobs
 
 ANALYSES = {}
-for module in (sales, customers, products, delivery, geo, profiling, checks, basket, forecast, sketches):
+for module in (sales, customers, products, delivery, geo, profiling, checks, basket, forecast, sketches, jobs):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and getattr(fn, "__wrapped__", None) is not None and fn.__module__ == module.__name__:
