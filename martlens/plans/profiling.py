@@ -122,3 +122,116 @@ def catalog_columns(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(stored_columns(wh), schema)
 
 
+
+
+# --- generic profiling helpers and the individual exploratory statements -------------
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, NULL included."""
+    return df.select(column).distinct()
+
+
+def cardinality(df: DataFrame, column: str, name: str = "n_distinct") -> DataFrame:
+    """Number of distinct non-NULL values of a column."""
+    return df.agg(F.count_distinct(column).alias(name))
+
+
+def completeness(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Total rows and rows where the column is not NULL."""
+    return df.agg(F.count(F.lit(1)).alias("total_rows"), F.count(column).alias(name))
+
+
+def date_span(df: DataFrame, column: str, span_name: str = "span_years") -> DataFrame:
+    """Earliest and latest value and the calendar years between them."""
+    return df.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date")).select(
+        "min_date", "max_date", year_diff("min_date", "max_date").alias(span_name)
+    )
+
+
+def value_range(df: DataFrame, column: str, low: str, high: str) -> DataFrame:
+    return df.agg(F.min(column).alias(low), F.max(column).alias(high))
+
+
+@analysis
+def customer_cities(wh: Warehouse) -> DataFrame:
+    """Distinct customer cities as stored."""
+    return distinct_values(wh.dim_customers, "customer_city")
+
+
+@analysis
+def customer_city_count(wh: Warehouse) -> DataFrame:
+    """Number of distinct customer cities."""
+    return cardinality(wh.dim_customers, "customer_city")
+
+
+@analysis
+def customer_states(wh: Warehouse) -> DataFrame:
+    """Distinct customer states as stored."""
+    return distinct_values(wh.dim_customers, "customer_state")
+
+
+@analysis
+def customer_state_count(wh: Warehouse) -> DataFrame:
+    """Number of distinct customer states."""
+    return cardinality(wh.dim_customers, "customer_state")
+
+
+@analysis
+def customer_city_completeness(wh: Warehouse) -> DataFrame:
+    """Customer rows and those with a city."""
+    return completeness(wh.dim_customers, "customer_city", "non_null_cities")
+
+
+@analysis
+def product_category_count(wh: Warehouse) -> DataFrame:
+    """Number of distinct product categories."""
+    return cardinality(wh.dim_products, "product_category")
+
+
+@analysis
+def seller_cities(wh: Warehouse) -> DataFrame:
+    """Distinct seller cities as stored."""
+    return distinct_values(wh.dim_sellers, "seller_city")
+
+
+@analysis
+def seller_states(wh: Warehouse) -> DataFrame:
+    """Distinct seller states as stored."""
+    return distinct_values(wh.dim_sellers, "seller_state")
+
+
+@analysis
+def order_statuses(wh: Warehouse) -> DataFrame:
+    """Distinct order statuses as stored."""
+    return distinct_values(wh.fact_orders, "order_status")
+
+
+@analysis
+def payment_types(wh: Warehouse) -> DataFrame:
+    """Distinct payment types as stored."""
+    return distinct_values(wh.fact_payments, "type")
+
+
+@analysis
+def order_date_span(wh: Warehouse) -> DataFrame:
+    """First and last purchase timestamp and the calendar years between them."""
+    return date_span(wh.fact_orders, "order_purchase_timestamp")
+
+
+@analysis
+def active_sales_days(wh: Warehouse) -> DataFrame:
+    """Number of calendar days with at least one order of any status."""
+    return wh.fact_orders.agg(F.count_distinct(F.to_date("order_purchase_timestamp")).alias("active_days"))
+
+
+@analysis
+def review_date_span(wh: Warehouse) -> DataFrame:
+    """First and last review date and the calendar years between them."""
+    return date_span(wh.fact_reviews, "creation_date", "diff_between_oldest_newest_review")
+
+
+@analysis
+def review_score_range(wh: Warehouse) -> DataFrame:
+    """Lowest and highest review score."""
+    return value_range(wh.fact_reviews, "score", "min_score", "max_score")
