@@ -18,7 +18,6 @@ from martlens.functions.expressions import (
     fractional_days_late,
     int_div,
     pct_half_up,
-    safe_div,
     share_pct,
 )
 from martlens.plans.common import (

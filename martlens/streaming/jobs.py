@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.expressions import DELIVERED, month_start
+from martlens.operators.lineage import reliable_checkpoint
 from martlens.sources.warehouse import Warehouse, analysis, declared_schema, table_path
 from martlens.streaming.upsert import current_rows, run_to_completion, stream_folder
 
@@ -31,8 +32,9 @@ def _stream(wh: Warehouse, table: str) -> DataFrame:
 @analysis
 def streaming_daily_revenue(wh: Warehouse) -> DataFrame:
     """Daily delivered orders and revenue, kept current as orders stream in."""
-    # Items are static: summed once per order so each streamed order joins one row.
-    per_order = wh.fact_order_items.groupBy("order_id").agg(F.sum("price").alias("revenue"))
+    # Items are static: summed once per order and materialised before the stream starts, so
+    # each micro-batch joins one stored row per order instead of re-aggregating every item.
+    per_order = reliable_checkpoint(wh.fact_order_items.groupBy("order_id").agg(F.sum("price").alias("revenue")))
     orders = _stream(wh, "fact_orders").where(F.col("order_status") == DELIVERED)
     daily = (
         orders.join(per_order, "order_id")
