@@ -1,7 +1,9 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Minimum-label propagation: every vertex starts with its own id as label and repeatedly
-takes the smallest label among itself and its neighbours until no label changes.  Each
+Minimum-label propagation with pointer jumping: every vertex starts with the smallest id among
+itself and its neighbours, then repeatedly takes the smallest label among its neighbours' labels
+and the label of its own label (a label is always a vertex of the same component, so jumping
+through it is safe and shortens long chains), until no label changes.  Each
 round is a join and an aggregation on the vertex key; the label table is checkpointed to
 the shared checkpoint folder every round so lineage stays short and a lost executor only
 costs the current round.  Only the count of changed labels reaches the driver.
@@ -31,9 +33,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .groupBy("v")
             .agg(F.min("nl").alias("nl"))
         )
+        hopped = labels.join(proposed, "v", "left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+        )
+        jump = hopped.select(F.col("v").alias("label"), F.col("label").alias("jl"))
         updated = reliable_checkpoint(
-            labels.join(proposed, "v", "left").select(
-                "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            hopped.join(jump, "label", "left").select(
+                "v", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
             )
         )
         changed = (

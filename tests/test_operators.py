@@ -88,3 +88,12 @@ def test_column_helpers(spark):
     scores = spark.createDataFrame([(1, 4), (1, 5), (1, 5), (2, None)], "g int, s int")
     got = {r.g: r.v for r in scores.groupBy("g").agg(int_avg("s").alias("v")).collect()}
     assert got == {1: 4, 2: None}
+
+
+def test_connected_components_on_a_long_chain(spark):
+    # A path 1-2-...-200 in shuffled edge order, plus a separate path 500-...-520.
+    edges = [(i, i + 1) for i in range(1, 200)] + [(i + 1, i) for i in range(500, 520)]
+    random.seed(1)
+    random.shuffle(edges)
+    got = {r.vertex: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**{i: 1 for i in range(1, 201)}, **{i: 500 for i in range(500, 521)}}
