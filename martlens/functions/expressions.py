@@ -62,12 +62,12 @@ def quarter_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(col_of(ts)), "quarter")
 
 
-def days_late(diff_hours: Column | str) -> Column:
-    """Whole days late from the stored hours difference (negative means late).
+def days_late(diff_hours: str) -> Column:
+    """Whole days late from the stored hours difference column (negative means late).
 
     Negates, then divides by 24 truncating toward zero, so 23 hours late is 0 days.
     """
-    return F.expr(f"(-({_sql(diff_hours)})) div 24").cast("int")
+    return F.expr(f"(-(`{diff_hours}`)) div 24").cast("int")
 
 
 def fractional_days_late(diff_hours: Column | str) -> Column:
@@ -118,9 +118,3 @@ def pct_half_up(num: Column, den: Column, scale: int = 0, places: int = 2) -> Co
     d = (den * F.lit(10**scale)).cast("decimal(38,0)")
     q = int_div(n * F.lit(200 * unit) + d, d * F.lit(2))
     return q.cast("double") / unit
-
-
-def _sql(c: Column | str) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("days_late takes a column name")
