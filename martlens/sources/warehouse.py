@@ -70,7 +70,7 @@ TABLES: tuple[str, ...] = tuple(DECLARED_SCHEMAS)
 @functools.lru_cache(maxsize=None)
 def declared_schema(table: str) -> T.StructType:
     """The declared schema of ``table`` as a StructType."""
-    return T._parse_datatype_string(DECLARED_SCHEMAS[table])
+    return T.StructType.fromDDL(DECLARED_SCHEMAS[table])
 
 
 def table_path(root: str, table: str) -> str:
