@@ -34,21 +34,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
             .agg(F.min("nl").alias("nl"))
         )
         hopped = labels.join(proposed, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "v",
+            F.col("label").alias("_old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
         jump = hopped.select(F.col("v").alias("label"), F.col("label").alias("jl"))
+        # The previous label rides along, so counting changes is a scan of the checkpoint.
         updated = reliable_checkpoint(
             hopped.join(jump, "label", "left").select(
-                "v", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
+                "v", "_old", F.least(F.col("label"), F.coalesce(F.col("jl"), F.col("label"))).alias("label")
             )
         )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "v")
-            .where(F.col("u.label") != F.col("l.label"))
-            .count()
-        )
-        labels = updated
+        changed = updated.where(F.col("label") != F.col("_old")).count()
+        labels = updated.select("v", "label")
         if changed == 0:
             break
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
