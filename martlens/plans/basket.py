@@ -14,6 +14,7 @@ from pyspark.sql import Window as W
 
 from martlens.functions.expressions import DELIVERED
 from martlens.operators.graph import connected_components
+from martlens.operators.lineage import reliable_checkpoint
 from martlens.operators.pairs import both_directions, co_occurrence, memberships, prune_rare_items
 from martlens.sources.warehouse import Warehouse, analysis
 
@@ -55,7 +56,8 @@ def basket_frequent_itemsets(wh: Warehouse, min_support: float = 0.001) -> DataF
     """Frequent sets of product categories per order, of any size, with their support."""
     items = wh.fact_order_items.select("order_id", "product_key")
     categorised = items.join(wh.dim_products.select("product_key", "product_category"), "product_key", "left")
-    baskets = categorised.groupBy("order_id").agg(F.collect_set("product_category").alias("items"))
+    # Counted and then mined: freeze the baskets once so the item shuffle is not run twice.
+    baskets = reliable_checkpoint(categorised.groupBy("order_id").agg(F.collect_set("product_category").alias("items")))
     n = baskets.count()
     # Fit slightly below the threshold, then keep exactly the sets reaching it.
     model = FPGrowth(itemsCol="items", minSupport=max(min_support * 0.999, 1e-12), minConfidence=1.0).fit(baskets)
