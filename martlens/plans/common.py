@@ -54,8 +54,8 @@ def order_scores(wh: Warehouse) -> DataFrame:
 
 def month_range(df: DataFrame, ts: str) -> tuple[Column, Column]:
     """First and last month_start of ``ts`` in ``df`` as scalar-subquery columns."""
-    bounds = df.select(F.min(month_start(ts)).alias("lo"), F.max(month_start(ts)).alias("hi"))
-    return bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    bounds = df.select(F.struct(F.min(month_start(ts)).alias("lo"), F.max(month_start(ts)).alias("hi"))).scalar()
+    return bounds["lo"], bounds["hi"]
 
 
 def months_between_cols(lo: Column, hi: Column) -> Column:

@@ -95,7 +95,8 @@ def average_revenue_growth(wh: Warehouse) -> DataFrame:
 def calendar_revenue_growth(wh: Warehouse) -> DataFrame:
     """Growth over every calendar month between the first and last month with revenue."""
     m = _monthly_revenue(wh)
-    lo, hi = m.select(F.min("month_start")).scalar(), m.select(F.max("month_start")).scalar()
+    bounds = m.select(F.struct(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     series = wh.spark.range(1).select(F.explode(months_between_cols(lo, hi)).alias("month_start"))
     full = series.join(m, "month_start", "left").select(
         "month_start", F.coalesce("revenue", F.lit(0).cast("decimal(32,2)")).alias("revenue")
@@ -154,10 +155,8 @@ def daily_sales(wh: Warehouse) -> DataFrame:
     orders = wh.fact_orders.select(
         "order_id", "order_status", F.to_date("order_purchase_timestamp").alias("order_date")
     )
-    bounds = orders.select(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))
-    days = wh.spark.range(1).select(
-        F.explode(F.sequence(bounds.select("lo").scalar(), bounds.select("hi").scalar())).alias("order_date")
-    )
+    bounds = orders.select(F.struct(F.min("order_date").alias("lo"), F.max("order_date").alias("hi"))).scalar()
+    days = wh.spark.range(1).select(F.explode(F.sequence(bounds["lo"], bounds["hi"])).alias("order_date"))
     per_order = orders.join(order_item_totals(wh).select("order_id", "revenue"), "order_id", "left")
     is_delivered = F.col("order_status") == DELIVERED
     per_day = per_order.groupBy("order_date").agg(
@@ -209,7 +208,8 @@ def weekly_sales_peaks(wh: Warehouse, factor: float = 2.0) -> DataFrame:
     per_week = orders.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
     )
-    lo, hi = per_week.select(F.min("week_start")).scalar(), per_week.select(F.max("week_start")).scalar()
+    bounds = per_week.select(F.struct(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     weeks = wh.spark.range(1).select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     full = weeks.join(per_week, "week_start", "left").select(
         "week_start",
