@@ -7,16 +7,11 @@ whole batch is hashed with a few numpy passes over its UTF-8 buffer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-# Bytes of text hashed together; bounds the memory of the numpy temporaries (about 60 bytes each).
-SLICE_BYTES = 2_000_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -30,27 +25,6 @@ _VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 _VALUE[65:91] = _VALUE[97:123]
 
 
-def utf8_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column and its row offsets (null rows are empty)."""
-    texts = texts.cast(pa.large_string())
-    if texts.null_count:
-        texts = texts.fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = texts.buffers()[2]
-    raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
-    return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges holding about ``limit`` bytes each; a longer row has a range of its own."""
-    row, n = 0, len(offsets) - 1
-    while row < n:
-        end = int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1
-        end = min(max(end, row + 1), n)
-        yield row, end
-        row = end
-
-
 def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and the number of words in each row."""
     rows = len(offsets) - 1
