@@ -1,0 +1,20 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from martlens.operators.lineage import checkpoint_root
+
+
+def written_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    Like a checkpoint it cuts lineage and survives lost executors.  Spark also learns its true size
+    from the files, so it broadcasts the table in later joins only if it is small.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
