@@ -79,12 +79,6 @@ def fractional_days(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", col_of(start), col_of(end)).cast("double") / 86_400_000_000.0
 
 
-def int_avg(name: str) -> Column:
-    """Aggregate: mean of an integer column truncated toward zero (sum div count), NULL if empty."""
-    c = f"`{name}`"
-    return F.expr(f"CASE WHEN count({c}) > 0 THEN sum({c}) div count({c}) END")
-
-
 def int_div(num: Column, den: Column) -> Column:
     """Integer quotient truncated toward zero, computed exactly in decimal(38,0)."""
     a = num.cast("decimal(38,0)")
@@ -97,10 +91,6 @@ def safe_div(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def to_double(c: Column | str) -> Column:
-    return col_of(c).cast("double")
-
-
 def share_pct(num: Column, den: Column) -> Column:
     """Unrounded 100 * num / den as double (decimal sums are cast to double first)."""
     return F.try_divide(num.cast("double") * 100.0, den.cast("double"))

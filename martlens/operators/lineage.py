@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When a session has none (a single-machine run), a folder under the session's warehouse
-    directory is used and registered for this session only.
+    When a single-machine session has none, a folder under its warehouse directory is used and
+    registered for this session only.  On a cluster, executors may not share that folder, so a
+    missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -17,6 +18,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
     if configured:
         root = configured
+    elif sc.getCheckpointDir() is not None:
+        root = sc.getCheckpointDir()
+    elif not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     else:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:

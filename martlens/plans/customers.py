@@ -22,8 +22,9 @@ from martlens.functions.expressions import (
     safe_div,
     share_pct,
 )
+from martlens.operators.lineage import reliable_checkpoint
 from martlens.operators.ranking import global_ntile, global_row_number
-from martlens.plans.common import delivered_order_revenue, money
+from martlens.plans.common import delivered_order_revenue, money, order_scores
 from martlens.sources.warehouse import Warehouse, analysis
 
 
@@ -63,11 +64,18 @@ def latest_purchase_date(wh: Warehouse):
 # --- cohorts -------------------------------------------------------------------------
 
 
+def first_order_times(wh: Warehouse) -> DataFrame:
+    """customer_key and first_order, stored: Spark splits a very active customer's orders only in a
+    join whose other side is not itself grouped by the join key."""
+    return reliable_checkpoint(
+        customer_orders(wh).groupBy("customer_key").agg(F.min("order_purchase_timestamp").alias("first_order"))
+    )
+
+
 @analysis
 def cohort_order_offsets(wh: Warehouse) -> DataFrame:
     """Each customer's order with their first purchase time and calendar months since it."""
-    first = customer_orders(wh).groupBy("customer_key").agg(F.min("order_purchase_timestamp").alias("first_order"))
-    return customer_orders(wh).join(first, "customer_key").select(
+    return customer_orders(wh).join(first_order_times(wh), "customer_key").select(
         "customer_key",
         "order_id",
         "order_purchase_timestamp",
@@ -77,16 +85,11 @@ def cohort_order_offsets(wh: Warehouse) -> DataFrame:
 
 
 def _retention(wh: Warehouse, start_fn, diff_fn, offset_name: str) -> DataFrame:
-    first = customer_orders(wh).groupBy("customer_key").agg(F.min("order_purchase_timestamp").alias("first_order"))
-    active = (
-        customer_orders(wh)
-        .join(first, "customer_key")
-        .select(
-            "customer_key",
-            start_fn("first_order").alias("cohort_start"),
-            diff_fn("first_order", "order_purchase_timestamp").cast("int").alias(offset_name),
-        )
-        .distinct()
+    # One row per customer and period before anything is joined: few rows, however many orders.
+    active = customer_orders(wh).select("customer_key", start_fn("order_purchase_timestamp").alias("_period")).distinct()
+    first = active.groupBy("customer_key").agg(F.min("_period").alias("cohort_start"))
+    active = active.join(first, "customer_key").select(
+        "customer_key", "cohort_start", diff_fn("cohort_start", "_period").cast("int").alias(offset_name)
     )
     cells = active.groupBy("cohort_start", offset_name).agg(F.count(F.lit(1)).alias("active_customers"))
     # Every customer is active at offset 0, so the cohort size is the offset-0 cell.
@@ -156,7 +159,7 @@ def cohort_purchase_frequency(wh: Warehouse) -> DataFrame:
 @analysis
 def cohort_revenue_curve(wh: Warehouse) -> DataFrame:
     """Cumulative delivered revenue per cohort customer by months since first purchase."""
-    first = customer_orders(wh).groupBy("customer_key").agg(F.min("order_purchase_timestamp").alias("first_order"))
+    first = first_order_times(wh)
     cohorts = first.groupBy(month_start("first_order").alias("cohort_start")).agg(
         F.count(F.lit(1)).alias("cohort_size")
     )
@@ -294,11 +297,13 @@ def customer_value_tiers(wh: Warehouse) -> DataFrame:
 def customer_rfm_scores(wh: Warehouse) -> DataFrame:
     """Recency, frequency and monetary scores 1-5 of every customer with delivered purchases."""
     ref = latest_purchase_date(wh)
-    base = customer_ltv(wh).select(
-        "customer_key",
-        F.datediff(ref, F.to_date("last_delivered")).alias("recency_days"),
-        F.col("order_count").alias("frequency"),
-        F.col("ltv").alias("monetary"),
+    base = reliable_checkpoint(
+        customer_ltv(wh).select(
+            "customer_key",
+            F.datediff(ref, F.to_date("last_delivered")).alias("recency_days"),
+            F.col("order_count").alias("frequency"),
+            F.col("ltv").alias("monetary"),
+        )
     )
     r = global_ntile(base, [F.desc("recency_days"), F.asc("customer_key")], 5, "r_score")
     f = global_ntile(base.select("customer_key", "frequency"), [F.asc("frequency"), F.asc("customer_key")], 5, "f_score")
@@ -361,3 +366,41 @@ def ltv_cac_ratio(wh: Warehouse) -> DataFrame:
         cac.alias("cac"),
         F.try_divide(avg_ltv, cac).alias("ltv_cac_ratio"),
     )
+
+
+@analysis
+def first_order_experience_retention(wh: Warehouse, window_days: int = 180) -> DataFrame:
+    """Share of customers who buy again within ``window_days``, by how their first order went.
+
+    Only customers whose first order lies at least that long before the latest purchase count.
+    """
+    orders = customer_orders(wh)
+    latest = wh.fact_orders.select(F.max("order_purchase_timestamp")).scalar()
+    window = F.expr(f"INTERVAL {window_days} DAYS")
+    first = reliable_checkpoint(
+        orders.groupBy("customer_key")
+        .agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("_f"))
+        .select("customer_key", F.col("_f.order_purchase_timestamp").alias("first_ts"), F.col("_f.order_id").alias("order_id"))
+        .where(F.col("first_ts") <= latest - window)
+    )
+    again = (
+        orders.select("customer_key", "order_purchase_timestamp")
+        .join(first.select("customer_key", "first_ts"), "customer_key")
+        .where((F.col("order_purchase_timestamp") > F.col("first_ts")) & (F.col("order_purchase_timestamp") <= F.col("first_ts") + window))
+        .select("customer_key")
+        .distinct()
+        .withColumn("_again", F.lit(1))
+    )
+    late = F.col("flag_delivered_after_estimated")
+    score = F.col("order_score")
+    return (
+        first.join(wh.fact_orders.select("order_id", "flag_delivered_after_estimated"), "order_id")
+        .join(order_scores(wh), "order_id", "left")
+        .join(again, "customer_key", "left")
+        .groupBy(
+            F.when(late == 1, "late").when(late.isNull(), "unknown").otherwise("on time").alias("delivery"),
+            F.when(score <= 2, "negative").when(score.isNull(), "none").otherwise("other").alias("review"),
+        )
+        .agg(F.count(F.lit(1)).alias("customers"), F.count("_again").alias("repeat_customers"))
+        .withColumn("repeat_pct", share_pct(F.col("repeat_customers"), F.col("customers")))
+    )

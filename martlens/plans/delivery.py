@@ -20,6 +20,7 @@ from martlens.functions.expressions import (
     pct_half_up,
     share_pct,
 )
+from martlens.operators.ranking import global_row_number
 from martlens.plans.common import (
     delivered_item_rows,
     delivered_orders,
@@ -274,3 +275,26 @@ def seller_customer_state_flows(wh: Warehouse) -> DataFrame:
         money(F.sum("revenue")).alias("revenue"),
         F.avg("delivery_days").alias("avg_delivery_days"),
     )
+
+
+@analysis
+def overdue_order_worklist(wh: Warehouse) -> DataFrame:
+    """Open orders past their promised date as of the latest purchase, most valuable first."""
+    latest = wh.fact_orders.select(F.max("order_purchase_timestamp")).scalar()
+    overdue = wh.fact_orders.where(
+        F.col("delivered_timestamp").isNull()
+        & ~F.col("order_status").isin("delivered", "canceled", "unavailable")
+        & (F.col("estimated_timestamp") < latest)
+    )
+    units = wh.fact_order_items.select("order_id", "order_item_id", "price").dropDuplicates(["order_id", "order_item_id"])
+    value = units.groupBy("order_id").agg(F.sum("price").alias("_value"))
+    rows = overdue.join(value, "order_id", "left").select(
+        "order_id",
+        "customer_key",
+        "order_status",
+        "estimated_timestamp",
+        F.floor(fractional_days("estimated_timestamp", latest)).cast("int").alias("days_overdue"),
+        F.coalesce("_value", F.lit(0)).cast("decimal(22,2)").alias("order_value"),
+    )
+    ranked = global_row_number(rows, [F.desc("order_value"), F.asc("estimated_timestamp"), F.asc("order_id")], "priority")
+    return ranked.select("priority", *rows.columns)

@@ -178,6 +178,40 @@ def product_quality(wh: Warehouse, min_score: float = 3.0, max_return_pct: float
     return joined.withColumn("is_flagged", flagged)
 
 
+@analysis
+def product_returns_and_reviews(wh: Warehouse, min_score: float = 3.0, max_return_pct: float = 40.0) -> DataFrame:
+    """Returned share of units and review scores per product, flagging poor products."""
+    rows = delivered_item_rows(wh, item_cols=("product_key", "is_returned"))
+    units = rows.groupBy("product_key").agg(
+        F.count(F.lit(1)).alias("units_sold"),
+        share_pct(F.count_if(F.col("is_returned")), F.count("is_returned")).alias("return_pct"),
+    )
+    scores = (
+        rows.select("product_key", "order_id")
+        .distinct()
+        .join(order_scores(wh).select("order_id", "order_score"), "order_id")
+        .where(F.col("order_score").isNotNull())
+        .groupBy("product_key")
+        .agg(
+            F.count(F.lit(1)).alias("reviewed_orders"),
+            F.avg("order_score").alias("avg_score"),
+            share_pct(F.count_if(F.col("order_score") <= 2), F.count(F.lit(1))).alias("negative_pct"),
+        )
+    )
+    flagged = F.coalesce(F.col("avg_score") < min_score, F.lit(False)) | F.coalesce(
+        F.col("return_pct") > max_return_pct, F.lit(False)
+    )
+    return units.join(scores, "product_key", "left").select(
+        "product_key",
+        "units_sold",
+        "return_pct",
+        F.coalesce("reviewed_orders", F.lit(0)).cast("long").alias("reviewed_orders"),
+        "avg_score",
+        "negative_pct",
+        flagged.alias("is_flagged"),
+    )
+
+
 @analysis
 def seller_concentration(wh: Warehouse) -> DataFrame:
     """Per category: sellers, revenue, top seller and its share, and the sum of squared shares."""
@@ -303,7 +337,9 @@ def category_yoy_growth(wh: Warehouse) -> DataFrame:
     """Revenue per category and month against the same month a year earlier."""
     per = category_month_revenue(wh).select(CATEGORY, "month_start", "revenue")
     lo, hi = month_range(wh.fact_orders, "order_purchase_timestamp")
-    grid = category_month_grid(wh, per, F.add_months(lo, 12), hi)
+    # A history of a year or less has no month to compare; the range must still not run backwards.
+    start = F.add_months(lo, 12)
+    grid = category_month_grid(wh, per, start, F.greatest(start, hi)).where(F.col("month_start") <= hi)
     cur = per.alias("cur")
     prior = per.select(CATEGORY, F.add_months("month_start", 12).alias("month_start"), "revenue").alias("pri")
     g = grid.alias("g")

@@ -47,6 +47,9 @@ BUSINESS_QUESTIONS = {
 
 FACT_TABLES = ("fact_order_items", "fact_payments", "fact_reviews")
 
+# Rows as JSON keep NULL fields and whole microseconds.
+ROW_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 
 def default_output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martlens"
@@ -98,7 +101,7 @@ def fact_repeat_cleanup(wh: Warehouse, output_root: str | None = None) -> DataFr
 def business_questions_run(wh: Warehouse) -> DataFrame:
     """Every business-question statement's result set, as (statement, row) JSON rows."""
     parts = [
-        fn(wh).select(F.lit(name).alias("statement"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
+        fn(wh).select(F.lit(name).alias("statement"), F.to_json(F.struct("*"), ROW_FORMAT).alias("row"))
         for name, fn in BUSINESS_QUESTIONS.items()
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -1,9 +1,8 @@
 """The marketplace warehouse: declared table schemas and lazy loading.
 
 Tables are stored one Parquet dataset per table as ``<root>/<table>.parquet`` (a single file
-or a directory of part files).  Each table is read with its *declared* schema, so column
-pruning and predicate pushdown reach the Parquet scan and a drifted file fails loudly
-instead of silently changing types.
+or a directory of part files).  A table whose stored columns differ from the
+declared ones raises an error when it is loaded, so no analysis runs on drifted data.
 """
 
 from __future__ import annotations
@@ -103,9 +102,9 @@ class Warehouse:
         if name not in self._tables:
             if self.root is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            self._tables[name] = self.spark.read.schema(declared_schema(name)).parquet(
-                table_path(self.root, name)
-            )
+            stored = self.spark.read.parquet(table_path(self.root, name))
+            check_stored_columns(name, stored)
+            self._tables[name] = stored.select(*declared_schema(name).names)
         return self._tables[name]
 
     def stored(self, name: str) -> DataFrame | None:
@@ -124,6 +123,18 @@ class Warehouse:
         return [t for t in TABLES if _exists(self.spark, table_path(self.root, t))]
 
 
+def check_stored_columns(table: str, stored: DataFrame) -> None:
+    """Raise if a declared column is missing from the stored table or has another type there."""
+    found = {field.name: field.dataType for field in stored.schema}
+    wrong = [
+        f"{field.name} ({'missing' if field.name not in found else found[field.name].simpleString()})"
+        for field in declared_schema(table)
+        if found.get(field.name) != field.dataType
+    ]
+    if wrong:
+        raise ValueError(f"table {table} differs from its declared columns: {', '.join(wrong)}")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

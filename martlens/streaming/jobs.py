@@ -20,7 +20,7 @@ from martlens.streaming.upsert import current_rows, run_to_completion, stream_fo
 def _stream(wh: Warehouse, table: str) -> DataFrame:
     """The table as a file stream: its folder of part files, or a single file in its folder."""
     path = table_path(wh.root, table)
-    reader = wh.spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", 1)
+    reader = wh.spark.readStream.schema(declared_schema(table))
     jvm = wh.spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(wh.spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,10 +42,8 @@ def streaming_daily_revenue(wh: Warehouse) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
     )
     folder = stream_folder(wh.spark, "daily_revenue", table_path(wh.root, "fact_orders"))
-    run_to_completion(daily, folder)
-    rows = current_rows(
-        wh.spark, folder, ["order_date"], ["orders", "revenue"], "order_date date, orders bigint, revenue decimal(32,2)"
-    )
+    run_to_completion(daily, folder, ["order_date"])
+    rows = current_rows(wh.spark, folder, "order_date date, orders bigint, revenue decimal(32,2)")
     return rows.select("order_date", "orders", F.col("revenue").cast("decimal(22,2)").alias("revenue"))
 
 
@@ -65,12 +63,10 @@ def streaming_late_deliveries_by_state(wh: Warehouse) -> DataFrame:
         )
     )
     folder = stream_folder(wh.spark, "late_deliveries_by_state", table_path(wh.root, "fact_orders"))
-    run_to_completion(counts, folder)
+    run_to_completion(counts, folder, ["customer_state", "month_start"])
     return current_rows(
         wh.spark,
         folder,
-        ["customer_state", "month_start"],
-        ["delivered_orders", "late_orders", "unknown_orders"],
         "customer_state string, month_start date, delivered_orders bigint, late_orders bigint, unknown_orders bigint",
     )
 
@@ -81,7 +77,7 @@ def streaming_review_scores(wh: Warehouse) -> DataFrame:
     reviews = _stream(wh, "fact_reviews")
     cols = reviews.columns
     # A 256-bit digest of the whole row stands in for the row in the de-duplication state.
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}), 256)
     unique = reviews.withColumn("_row", digest).dropDuplicates(["_row"])
     daily = unique.groupBy("creation_date").agg(
         F.count(F.lit(1)).alias("reviews"),
@@ -89,12 +85,10 @@ def streaming_review_scores(wh: Warehouse) -> DataFrame:
         F.count_if(F.col("score") <= 2).alias("low_reviews"),
     )
     folder = stream_folder(wh.spark, "review_scores", table_path(wh.root, "fact_reviews"))
-    run_to_completion(daily, folder)
+    run_to_completion(daily, folder, ["creation_date"])
     rows = current_rows(
         wh.spark,
         folder,
-        ["creation_date"],
-        ["reviews", "score_sum", "low_reviews"],
         "creation_date date, reviews bigint, score_sum bigint, low_reviews bigint",
     )
     return rows.select(
