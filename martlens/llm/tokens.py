@@ -26,8 +26,8 @@ _MARK = np.array([33 <= b < 127 and b != 39 for b in range(256)]) & ~_LETTER
 _UNSURE = np.zeros(256, dtype=bool)
 _UNSURE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 # Ids kept per worker before the store starts anew (a bound on memory, not on the input).
-STORED_IDS = 12_000_000
-STORED_PIECES = 1_500_000
+STORED_IDS = 8_000_000
+STORED_PIECES = 1_000_000
 
 
 def cut_points(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -119,7 +119,7 @@ def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 def encoded_texts(texts: pa.Array, tokenizer_file: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
     """Row and ids (closed by ``end_id``) of every text; a null text has the end id alone."""
     encoder = piece_encoder(tokenizer_file)
-    for first, last, raw, offsets in text_slices(texts, limit=8_000_000, rows=20_000):
+    for first, last, raw, offsets in text_slices(texts, limit=6_000_000, rows=20_000):
         ids, counts = encoder.encode(raw, offsets, end_id)
         ends = np.cumsum(counts)
         for row in range(last - first):
