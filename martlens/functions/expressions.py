@@ -19,12 +19,10 @@ __all__ = [
     "days_late",
     "fractional_days",
     "fractional_days_late",
-    "int_avg",
     "int_div",
     "pct_half_up",
     "safe_div",
     "share_pct",
-    "to_double",
     "DELIVERED",
 ]
 
