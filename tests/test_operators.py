@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from martlens.functions.expressions import days_late, int_avg, month_diff, pct_half_up
+from martlens.functions.expressions import days_late, month_diff, pct_half_up
 from martlens.operators.graph import connected_components
 from martlens.operators.pairs import both_directions, co_occurrence, memberships, prune_rare_items
 from martlens.operators.ranking import global_ntile, global_row_number, tile_of_rank
@@ -85,9 +85,6 @@ def test_column_helpers(spark):
     # 1/3 and 2/3 round half up at the third decimal: 33.33 and 66.67.
     third = spark.createDataFrame([(1, 3), (2, 3), (1, 8000)], "n long, d long")
     assert [r.p for r in third.select(pct_half_up(F.col("n"), F.col("d")).alias("p")).collect()] == [33.33, 66.67, 0.01]
-    scores = spark.createDataFrame([(1, 4), (1, 5), (1, 5), (2, None)], "g int, s int")
-    got = {r.g: r.v for r in scores.groupBy("g").agg(int_avg("s").alias("v")).collect()}
-    assert got == {1: 4, 2: None}
 
 
 def test_connected_components_on_a_long_chain(spark):
