@@ -101,7 +101,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         marked.join(marks, "mark", "left").groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.max("known").alias("suspect"))
     )
 
-    suspects = _hashed(documents.join(counted.where("suspect").select("doc_id"), "doc_id", "left_semi"), "doc_id")
+    # Stored alone, the few suspects' ids have a known size, and Spark can spare the texts a shuffle.
+    suspect_ids = written_table(counted.where("suspect").select("doc_id"))
+    suspects = _hashed(documents.join(suspect_ids, "doc_id", "left_semi"), "doc_id")
     places = reduce(
         DataFrame.unionByName,
         [
