@@ -2,8 +2,9 @@
 
 Vectors are projected to a few dimensions and sorted along a Hilbert curve, which keeps most near vectors
 near in the order.  Several curves, each with its own projection and shift, miss different pairs.  Spark
-sorts every curve and cuts it into blocks of equal size; a query meets all vectors of its own block and the
-two beside it, and the best of all curves are merged by their exact inner products.
+sorts the ids along every curve and cuts it into blocks of equal size; a query meets all vectors of its own
+block and the two beside it, and the best of all curves are merged by their exact inner products.  The vectors
+themselves move once for each curve, to their block; only queries, the smaller part, are copied to three blocks.
 
 Larger vectors have larger products with everything, so each vector gets one more coordinate that makes
 all lengths equal; queries have 0 there.  Then the nearest vector is the one with the largest product.
@@ -91,15 +92,15 @@ def nearest_neighbours(
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0)
     )
-    own = vectors.where(sound).select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"), F.expr(is_query).alias("query"))
-    squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x)
+    own = vectors.where(sound).select("vec_id", "embedding", F.expr(is_query).alias("query"))
+    squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     shape = own.agg(F.mode(F.size("embedding")), F.max(squares)).first()
     width, longest = shape[0] or 0, shape[1] or 1.0
     own = own.where(F.size("embedding") == width)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = batch.column("embedding").flatten().to_numpy().reshape(len(batch), width)
+            x = batch.column("embedding").flatten().to_numpy().astype(float).reshape(len(batch), width)
             asked = np.flatnonzero(batch.column("query").to_numpy(zero_copy_only=False).astype(bool))
             rest = np.sqrt(np.maximum(longest - (x**2).sum(1), 0))
             as_row = np.column_stack([x, rest]) / np.sqrt(longest)
@@ -113,22 +114,23 @@ def nearest_neighbours(
                             pa.array(curve_positions(unit, curve)),
                             pa.array(np.full(len(which), query)),
                             part.column("vec_id"),
-                            part.column("embedding"),
                         ],
-                        ["curve", "position", "query", "vec_id", "embedding"],
+                        ["curve", "position", "query", "vec_id"],
                     )
 
-    placed = own.mapInArrow(place, "curve int, position long, query boolean, vec_id long, embedding array<double>")
+    placed = own.mapInArrow(place, "curve int, position long, query boolean, vec_id long")
     order = [F.col(c) for c in ("curve", "position", "vec_id", "query")]
     ranked = global_row_number(placed, order, "_rank")
     block = F.floor(((F.col("_rank") - 1) % F.greatest(F.col("_rows") / curves, F.lit(1))) / block_rows).cast("int")
-    meets = F.when(F.col("query"), F.array(block)).otherwise(F.array(block - 1, block, block + 1))
-    grouped = ranked.select("curve", "query", "vec_id", "embedding", F.explode(meets).alias("block"))
+    meets = F.when(F.col("query"), F.array(block - 1, block, block + 1)).otherwise(F.array(block))
+    visits = ranked.select("vec_id", "curve", "query", F.explode(meets).alias("block"))
+    visits = visits.groupBy("vec_id").agg(F.collect_set(F.struct("curve", "query", "block")).alias("visits"))
+    grouped = own.select("vec_id", "embedding").join(visits, "vec_id").select("vec_id", "embedding", F.inline("visits"))
 
     def search(table: pa.Table) -> pa.Table:
         ids = table.column("vec_id").to_numpy()
         asked = table.column("query").to_numpy().astype(bool)
-        x = table.column("embedding").combine_chunks().flatten().to_numpy().reshape(len(ids), width)
+        x = table.column("embedding").combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), width)
         found = list(nearest_in_block(x[asked], ids[asked], x[~asked], ids[~asked], k))
         sizes = [len(near) for near, _ in found]
         near, score = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in (0, 1))
