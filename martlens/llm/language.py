@@ -118,9 +118,10 @@ def learn_languages(documents: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lan
     known = documents.select("doc_id", "text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out(F.col("doc_id"))
     )
-    sizes = known.groupBy("lang").count()
-    share = sizes.select("lang", (F.lit(float(sample_rows)) / F.col("count")).alias("share"))
-    sample = known.join(share, "lang").where(sample_order(F.col("doc_id")) < F.col("share"))
+    # The shares, one for each language, reach the scan as a single value, so no text is shuffled.
+    share = F.struct("lang", F.lit(float(sample_rows)) / F.col("count"))
+    shares = known.groupBy("lang").count().agg(F.map_from_entries(F.collect_list(share))).scalar()
+    sample = known.where(sample_order(F.col("doc_id")) < shares[F.col("lang")])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
