@@ -1,5 +1,5 @@
-"""Jobs that write tables: publish standard analyses, clean repeated fact rows, and run every
-business question end to end.
+"""Jobs that write tables: publish standard analyses, build the flat sales table, clean repeated
+fact rows, and run every business question end to end.
 
 Tables are written as Parquet folders under an output root, by default a folder in the
 session's warehouse directory (the cluster's shared table location).  Each table is written
@@ -47,6 +47,13 @@ BUSINESS_QUESTIONS = {
 
 FACT_TABLES = ("fact_order_items", "fact_payments", "fact_reviews")
 
+# The flat sales table, in its column order.
+MART_COLUMNS = (
+    "order_id", "order_item_id", "order_status", "order_purchase_timestamp", "flag_delivered_after_estimated",
+    "customer_key", "customer_state", "customer_region", "product_key", "product_category", "seller_key",
+    "seller_state", "price", "freight_value", "is_returned", "review_score",
+)
+
 # Rows as JSON keep NULL fields and whole microseconds.
 ROW_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -97,6 +104,32 @@ def fact_repeat_cleanup(wh: Warehouse, output_root: str | None = None) -> DataFr
     )
 
 
+@analysis
+def sales_mart_build(wh: Warehouse, output_root: str | None = None) -> DataFrame:
+    """Write one flat row per unit sold, with its order, customer, product, seller and mean review score.
+
+    Item rows loaded twice count once.  Units of unknown customers, products or sellers stay, without
+    their attributes; items whose order is missing go to a side table.  Returns the written sales table.
+    """
+    root = (output_root or default_output_root(wh.spark)).rstrip("/") + "/mart"
+    items = wh.fact_order_items.drop("shipping_limit_timestamp").dropDuplicates(["order_id", "order_item_id"])
+    orders = wh.fact_orders.select(
+        "order_id", "customer_key", "order_status", "order_purchase_timestamp", "flag_delivered_after_estimated"
+    )
+    scores = wh.fact_reviews.distinct().groupBy("order_id").agg(F.avg("score").alias("review_score"))
+    sales_rows = (
+        items.join(orders, "order_id")
+        .join(scores, "order_id", "left")
+        .join(wh.dim_customers.select("customer_key", "customer_state", "customer_region"), "customer_key", "left")
+        .join(wh.dim_products.select("product_key", "product_category"), "product_key", "left")
+        .join(wh.dim_sellers.select("seller_key", "seller_state"), "seller_key", "left")
+        .select(*MART_COLUMNS)
+    )
+    sales_rows.write.mode("overwrite").parquet(f"{root}/sales")
+    items.join(orders, "order_id", "left_anti").write.mode("overwrite").parquet(f"{root}/items_without_order")
+    return wh.spark.read.schema(sales_rows.schema).parquet(f"{root}/sales")
+
+
 @analysis
 def business_questions_run(wh: Warehouse) -> DataFrame:
     """Every business-question statement's result set, as (statement, row) JSON rows."""

@@ -1,5 +1,6 @@
 """Queries without one exact SQL statement, against brute force or their stated tolerance."""
 
+import math
 import unicodedata
 
 import duckdb
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from martlens.plans.basket import product_bundle_components
-from martlens.plans.geo import city_name_domains, clean_city_text
+from martlens.plans.geo import city_name_domains, clean_city_text, regional_warehouse_sites, zip_prefix_centroids
 from martlens.plans.sketches import LEVELS, approx_distinct_buyers_by_month, approx_order_value_quantiles
 from martlens.sources.warehouse import Warehouse
 
@@ -120,3 +121,28 @@ def test_city_domains_against_python(spark):
     assert got == {k: (len(v[0]), v[1], v[2]) for k, v in expected.items()}
     total_customers = wh.dim_customers.where(F.col("customer_city").isNotNull()).count()
     assert sum(v[1] for v in got.values()) <= total_customers
+
+
+def test_warehouse_sites_are_no_worse_than_adding_the_best_area_each_time(spark):
+    wh = Warehouse(spark, data_dir("sf0.001"))
+    places = {r.zip_prefix: (math.radians(r.lat), math.radians(r.lng)) for r in zip_prefix_centroids(wh).collect() if r.lat is not None}
+    orders = wh.fact_orders.where("order_status = 'delivered'").join(wh.dim_customers, "customer_key")
+    demand = {r[0]: r[1] for r in orders.groupBy("customer_zip_prefix").count().collect() if r[0] in places}
+
+    def km(a, b):
+        (p, q), (r, s) = places[a], places[b]
+        h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
+        return 2 * 6371 * math.asin(min(1.0, math.sqrt(h)))
+
+    nearest, chosen = dict.fromkeys(demand, math.inf), []
+    for _ in range(min(5, len(places))):
+        def total(site):
+            return sum(n * min(nearest[z], km(site, z)) for z, n in demand.items())
+
+        chosen.append(min((z for z in sorted(places) if z not in chosen), key=total))
+        nearest = {z: min(d, km(chosen[-1], z)) for z, d in nearest.items()}
+    got = regional_warehouse_sites(wh).collect()
+    assert len(got) == len({r.zip_prefix for r in got}) == len(chosen)
+    assert sum(r.orders for r in got) == sum(demand.values())
+    best = sum(n * nearest[z] for z, n in demand.items())
+    assert sum(r.orders * (r.avg_distance_km or 0) for r in got) <= best * 1.0001 + 1e-6

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from martlens.plans.publish import PUBLISHED, analysis_results_publish, business_questions_run, fact_repeat_cleanup
+from martlens.plans.publish import PUBLISHED, analysis_results_publish, business_questions_run, fact_repeat_cleanup, sales_mart_build
 from martlens.sources.warehouse import Warehouse
 
 
@@ -42,3 +42,14 @@ def test_business_questions_run_hands_back_every_statement(spark):
     got = {r.statement for r in business_questions_run(wh).select("statement").distinct().collect()}
     assert "sales_by_state" in got and "review_score_by_delay" in got
     assert business_questions_run(wh).where(F.col("row").isNull()).count() == 0
+
+
+def test_sales_mart_keeps_every_item_once(spark):
+    wh = Warehouse(spark, data_dir("odd"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for _ in range(2):
+        mart = sales_mart_build(wh, output_root=out)
+    lost = spark.read.parquet(os.path.join(out, "mart", "items_without_order"))
+    keys = ["order_id", "order_item_id"]
+    both = mart.select(keys).unionAll(lost.select(keys))
+    assert both.count() == both.distinct().count() == wh.fact_order_items.select(keys).distinct().count()
