@@ -84,15 +84,30 @@ def product_bundle_components(wh: Warehouse, min_orders: int = 2) -> DataFrame:
 
 @analysis
 def also_bought_products(wh: Warehouse, top: int = 5) -> DataFrame:
-    """For each product, the ``top`` other products most often bought by the same customers."""
+    """For each product, the ``top`` other products most often bought by the same customers.
+
+    Only products with several buyers can share several customers, so only those are paired and counted.
+    Partners that share a single customer rank by key behind them; they can only be among the first
+    ``top`` other products of some customer, so each purchase meets no more than those.
+    """
     purchases = (
         wh.fact_orders.where((F.col("order_status") == DELIVERED) & F.col("customer_key").isNotNull())
         .select("order_id", "customer_key")
         .join(wh.fact_order_items.select("order_id", "product_key"), "order_id")
     )
-    members = memberships(purchases, "customer_key", "product_key")
+    members = reliable_checkpoint(memberships(purchases, "customer_key", "product_key"))
     buyers = members.groupBy("product_key").agg(F.count(F.lit(1)).alias("a_customers"))
-    pairs = both_directions(co_occurrence(members, "customer_key", "product_key", 1))
+    repeated = prune_rare_items(members, "customer_key", "product_key", 2)
+    shared = both_directions(co_occurrence(repeated, "customer_key", "product_key", 2))
+    by_key = F.row_number().over(W.partitionBy("customer_key").orderBy("product_key"))
+    first = members.withColumn("_n", by_key).where(F.col("_n") <= top + 1)
+    single = (
+        members.select("customer_key", F.col("product_key").alias("item_a"))
+        .join(first.select("customer_key", F.col("product_key").alias("item_b")), "customer_key")
+        .where(F.col("item_a") != F.col("item_b"))
+        .select("item_a", "item_b", F.lit(1).cast("long").alias("groups"))
+    )
+    pairs = shared.unionByName(single).groupBy("item_a", "item_b").agg(F.max("groups").alias("groups"))
     ranked = pairs.withColumn(
         "rank", F.row_number().over(W.partitionBy("item_a").orderBy(F.desc("groups"), F.asc("item_b")))
     ).where(F.col("rank") <= top)

@@ -89,11 +89,16 @@ def warehouse_grain_check(wh: Warehouse) -> DataFrame:
 
 def _reference(name: str, child: DataFrame, ref: str, parent: DataFrame, parent_key: str) -> DataFrame:
     keys = parent.select(F.col(parent_key).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-    joined = child.select(F.col(ref).alias("_k")).join(keys, "_k", "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_k").isNull()).alias("null_rows"),
-        F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
+    # Rows are counted per key first, so a frequent or NULL key is a single row in the join.
+    counted = child.groupBy(F.col(ref).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).join(keys, "_k", "left")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    return counted.agg(
+        rows_where(F.lit(True)).alias("child_rows"),
+        rows_where(F.col("_k").isNull()).alias("null_rows"),
+        rows_where(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("orphan_rows"),
     ).select(F.lit(name).alias("relation"), "child_rows", "null_rows", "orphan_rows")
 
 
@@ -122,10 +127,14 @@ ORDER_STATUSES = ("delivered", "shipped", "canceled", "unavailable", "invoiced",
 PAYMENT_TYPES = ("card", "bank_slip", "voucher", "debit", "undefined")
 
 
-def _rule(name: str, df: DataFrame, value: Column, ok: Column) -> DataFrame:
-    return df.agg(
-        F.count(value).alias("checked_rows"), F.count_if(value.isNotNull() & ~ok).alias("failing_rows")
-    ).select(F.lit(name).alias("rule"), "checked_rows", "failing_rows")
+def _rule(name: str, value: Column, ok: Column) -> Column:
+    checked, failing = F.count(value), F.count_if(value.isNotNull() & ~ok)
+    return F.struct(F.lit(name).alias("rule"), checked.alias("checked_rows"), failing.alias("failing_rows"))
+
+
+def _check_rules(df: DataFrame, *rules: Column) -> DataFrame:
+    """One row per rule, all from one pass over ``df``."""
+    return df.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
 
 
 @analysis
@@ -134,12 +143,15 @@ def value_range_check(wh: Warehouse) -> DataFrame:
     score, status = F.col("score"), F.col("order_status")
     diff, flag = F.col("diff_hours_delivered_to_estimated"), F.col("flag_delivered_after_estimated")
     parts = [
-        _rule("score_1_to_5", wh.fact_reviews, score, score.between(1, 5)),
-        _rule("status_known", wh.fact_orders, status, status.isin(*ORDER_STATUSES)),
-        _rule("payment_type_known", wh.fact_payments, F.col("type"), F.col("type").isin(*PAYMENT_TYPES)),
-        _rule("lateness_not_early", wh.fact_orders, diff, diff <= 0),
-        _rule("late_flag_binary", wh.fact_orders, flag, flag.isin(0, 1)),
-        _rule("price_positive", wh.fact_order_items, F.col("price"), F.col("price") > 0),
+        _check_rules(wh.fact_reviews, _rule("score_1_to_5", score, score.between(1, 5))),
+        _check_rules(
+            wh.fact_orders,
+            _rule("status_known", status, status.isin(*ORDER_STATUSES)),
+            _rule("lateness_not_early", diff, diff <= 0),
+            _rule("late_flag_binary", flag, flag.isin(0, 1)),
+        ),
+        _check_rules(wh.fact_payments, _rule("payment_type_known", F.col("type"), F.col("type").isin(*PAYMENT_TYPES))),
+        _check_rules(wh.fact_order_items, _rule("price_positive", F.col("price"), F.col("price") > 0)),
     ]
     return reduce(DataFrame.unionByName, parts)
 

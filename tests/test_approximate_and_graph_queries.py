@@ -4,10 +4,11 @@ import math
 import unicodedata
 
 import duckdb
+import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from martlens.plans.basket import product_bundle_components
+from martlens.plans.basket import also_bought_products, product_bundle_components
 from martlens.plans.geo import city_name_domains, clean_city_text, regional_warehouse_sites, zip_prefix_centroids
 from martlens.plans.sketches import LEVELS, approx_distinct_buyers_by_month, approx_order_value_quantiles
 from martlens.sources.warehouse import Warehouse
@@ -146,3 +147,20 @@ def test_warehouse_sites_are_no_worse_than_adding_the_best_area_each_time(spark)
     assert sum(r.orders for r in got) == sum(demand.values())
     best = sum(n * nearest[z] for z, n in demand.items())
     assert sum(r.orders * (r.avg_distance_km or 0) for r in got) <= best * 1.0001 + 1e-6
+
+
+def test_bought_together_equals_the_full_pair_count_on_dense_baskets(spark):
+    random = np.random.default_rng(5)
+    bought = {(int(c), int(p)) for c, p in zip(random.integers(0, 12, 90), random.geometric(0.08, 90))}
+    bought |= {(99, p) for p in range(1, 40)}  # one customer who bought nearly everything
+    orders = spark.createDataFrame([(c, c, "delivered") for c in {c for c, _ in bought}], "order_id long, customer_key long, order_status string")
+    items = spark.createDataFrame(sorted(bought), "order_id long, product_key long")
+    buyers = {}
+    for customer, product in bought:
+        buyers.setdefault(product, set()).add(customer)
+    expected = set()
+    for a in buyers:
+        partners = sorted((-len(buyers[a] & buyers[b]), b) for b in buyers if b != a and buyers[a] & buyers[b])
+        expected |= {(a, rank, b, -n, len(buyers[a])) for rank, (n, b) in enumerate(partners[:5], 1)}
+    got = also_bought_products(Warehouse(spark, tables={"fact_orders": orders, "fact_order_items": items})).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
