@@ -22,6 +22,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -132,13 +133,9 @@ def write_token_files(
         source = rows()
         while (first := next(source, None)) is not None:
             path = f"{root}/{uuid.uuid4().hex}.tok.zst"
-
-            def rest(first=first) -> Iterator[tuple[int, np.ndarray]]:
-                yield first
-                yield from source
-
             with store.open_output_stream(path, compression=None) as out:
-                done = write_file(out, rest(), file_bytes)
+                # A chain leaves its source open when a full file stops reading; the next file goes on from there.
+                done = write_file(out, chain([first], source), file_bytes)
             yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (path, *done)], schema=MANIFEST)
 
     store, root = open_store(folder)

@@ -48,6 +48,13 @@ def test_files_hold_every_document_in_order(spark, texts, tokenizer_file, tmp_pa
     assert token_files.read_token_files(token_files.write_token_files(texts([]), str(tmp_path), tokenizer_file), str(tmp_path)).collect() == []
 
 
+def test_full_files_are_followed_by_further_ones(texts, tokenizer_file, tmp_path):
+    rows = [(k, f"text number {k}") for k in range(400)]
+    manifest = token_files.write_token_files(texts(rows), str(tmp_path), tokenizer_file, file_bytes=200)
+    assert manifest.count() > 16  # several files for each of the tasks
+    assert sorted(r.doc_id for r in token_files.read_token_files(manifest, str(tmp_path)).collect()) == list(range(400))
+
+
 def test_reader_picks_documents_and_notices_damage():
     out = io.BytesIO()
     token_files.write_file(out, [(k, np.arange(k * 10, dtype=np.uint32)) for k in (3, 5, 9)])
