@@ -3,14 +3,16 @@
 Vectors are projected to a few dimensions and sorted along a Hilbert curve, which keeps most near vectors
 near in the order.  Several curves, each with its own projection and shift, miss different pairs.  Spark
 sorts the ids along every curve and cuts it into blocks of equal size; a query meets all vectors of its own
-block and the two beside it, and the best of all curves are merged by their exact inner products.  The vectors
-themselves move once for each curve, to their block; only queries, the smaller part, are copied to three blocks.
+block and of those near it, and the best of all curves are merged by their exact inner products.  The vectors
+themselves move once for each curve, to their block; only queries, the smaller part, are copied to several blocks.
 
 Larger vectors have larger products with everything, so each vector gets one more coordinate that makes
 all lengths equal; queries have 0 there.  Then the nearest vector is the one with the largest product.
 
-``curves`` and ``block_rows`` set the share of vectors that a query meets.  Where neighbours are hardly nearer
-than other vectors, as in random data of many dimensions, that share bounds the recall.
+How many blocks a query has to meet depends on the data: where neighbours are hardly nearer than other vectors,
+as in random data of many dimensions, they lie far apart on every curve.  So a sample of the queries is first
+compared with all vectors, and the windows are made wide enough to hold nearly all neighbours of the sample.
+Where such windows hold as much as the table, every query meets every vector once, and the result is exact.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from martlens.operators.ranking import global_row_number
 CURVES = 4
 BLOCK_ROWS = 16_384
 AXES, BITS = 8, 7
+# Queries compared with all vectors to set the windows, and the share of their neighbours that windows must hold.
+SAMPLE, HELD = 200, 0.95
 
 
 def hilbert_positions(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -79,6 +83,40 @@ def nearest_in_block(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarra
             yield ids[found[best]], exact[best]
 
 
+def found_table(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> pa.Table:
+    """The nearest rows of all queries: query_id, vec_id, score."""
+    found = list(nearest_in_block(queries, query_ids, rows, ids, k))
+    near, score = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in (0, 1))
+    sizes = [len(f[0]) for f in found]
+    return pa.table({"query_id": np.repeat(query_ids, sizes), "vec_id": near.astype(np.int64), "score": score.astype(float)})
+
+
+def best_of(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best of all finds of each query: query_id, rank, vec_id, score."""
+    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k)
+    return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "b")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("b.vec_id").alias("vec_id"), (-F.col("b.far")).alias("score")
+    )
+
+
+def needed_reach(own: DataFrame, places: DataFrame, width: int, k: int) -> int:
+    """Blocks on either side that a query has to meet, by a sample of the queries and their true neighbours."""
+    sample = own.where("query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vec_id", "embedding").collect()
+    asked_ids = np.array([r.vec_id for r in sample], np.int64)
+    asked = np.array([r.embedding for r in sample], float).reshape(len(sample), width)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("embedding").flatten().to_numpy().astype(float).reshape(len(batch), width)
+            yield from found_table(asked, asked_ids, x, batch.column("vec_id").to_numpy(), k).to_batches()
+
+    true = best_of(own.select("vec_id", "embedding").mapInArrow(search, "query_id long, vec_id long, score double"), k).select("query_id", "vec_id")
+    rows = places.where("not query").select("vec_id", "curve", "block").join(F.broadcast(true), "vec_id")
+    queries = places.where("query").select(F.col("vec_id").alias("query_id"), "curve", F.col("block").alias("own_block"))
+    apart = rows.join(queries, ["query_id", "curve"]).groupBy("query_id", "vec_id").agg(F.min(F.abs(F.col("block") - F.col("own_block"))).alias("apart"))
+    return int(apart.agg(F.expr(f"percentile_disc({HELD}) within group (order by apart)")).first()[0] or 0)
+
+
 def nearest_neighbours(
     vectors: DataFrame, is_query: str, k: int = 20, curves: int = CURVES, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -94,9 +132,15 @@ def nearest_neighbours(
     )
     own = vectors.where(sound).select("vec_id", "embedding", F.expr(is_query).alias("query"))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    shape = own.agg(F.mode(F.size("embedding")), F.max(squares)).first()
+    shape = own.agg(F.mode(F.size("embedding")), F.max(squares), F.count("*") + F.count_if("query")).first()
     width, longest = shape[0] or 0, shape[1] or 1.0
     own = own.where(F.size("embedding") == width)
+    # The narrowest windows are three blocks on every curve; a table of no more than that is compared in full.
+    least = 3 * curves
+    full = shape[2] <= least * block_rows
+    if full:
+        curves, block_rows = 1, max(1, -(-shape[2] // least))
+    blocks = -(-shape[2] // block_rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,8 +166,12 @@ def nearest_neighbours(
     order = [F.col(c) for c in ("curve", "position", "vec_id", "query")]
     ranked = global_row_number(placed, order, "_rank")
     block = F.floor(((F.col("_rank") - 1) % F.greatest(F.col("_rows") / curves, F.lit(1))) / block_rows).cast("int")
-    meets = F.when(F.col("query"), F.array(block - 1, block, block + 1)).otherwise(F.array(block))
-    visits = ranked.select("vec_id", "curve", "query", F.explode(meets).alias("block"))
+    places = ranked.select("vec_id", "curve", "query", block.alias("block"))
+    reach = blocks if full else max(1, needed_reach(own, places, width, k))
+    if curves * (2 * reach + 1) >= blocks:
+        places, reach = places.where("curve = 0"), blocks
+    near = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(max(blocks - 1, 0))))
+    visits = places.select("vec_id", "curve", "query", F.explode(F.when(F.col("query"), near).otherwise(F.array("block"))).alias("block"))
     visits = visits.groupBy("vec_id").agg(F.collect_set(F.struct("curve", "query", "block")).alias("visits"))
     grouped = own.select("vec_id", "embedding").join(visits, "vec_id").select("vec_id", "embedding", F.inline("visits"))
 
@@ -131,16 +179,9 @@ def nearest_neighbours(
         ids = table.column("vec_id").to_numpy()
         asked = table.column("query").to_numpy().astype(bool)
         x = table.column("embedding").combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), width)
-        found = list(nearest_in_block(x[asked], ids[asked], x[~asked], ids[~asked], k))
-        sizes = [len(near) for near, _ in found]
-        near, score = (np.concatenate([f[i] for f in found]) if found else np.zeros(0) for i in (0, 1))
-        return pa.table({"query_id": np.repeat(ids[asked], sizes), "vec_id": near.astype(np.int64), "score": score.astype(float)})
+        return found_table(x[asked], ids[asked], x[~asked], ids[~asked], k)
 
-    found = grouped.groupBy("curve", "block").applyInArrow(search, "query_id long, vec_id long, score double")
-    best = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k)
-    return found.groupBy("query_id").agg(best.alias("best")).select("query_id", F.posexplode("best").alias("at", "b")).select(
-        "query_id", (F.col("at") + 1).alias("rank"), F.col("b.vec_id").alias("vec_id"), (-F.col("b.far")).alias("score")
-    )
+    return best_of(grouped.groupBy("curve", "block").applyInArrow(search, "query_id long, vec_id long, score double"), k)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pytest
 
 from conftest import data_dir
 from martlens.llm import language, neighbours, pages, quality
@@ -43,6 +44,23 @@ def test_neighbours_find_nearly_all_nearest(spark):
     assert hits / len(got) > 0.6  # windows of 300 rows on purpose; the usual ones hold all of this table
 
 
+@pytest.mark.parametrize("centres", [0, 100])
+def test_windows_widen_until_they_hold_the_neighbours(spark, centres):
+    draw = np.random.default_rng(5)
+    x = draw.standard_normal((6000, 32))
+    if centres:
+        x = 0.05 * x + draw.standard_normal((centres, 32))[np.arange(6000) % centres]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(k, v) for k, v in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, "vec_id % 20 = 0", block_rows=60).toPandas()
+    hits = 0
+    for query, near in got.groupby("query_id"):
+        products = x @ x[query]
+        products[query] = -np.inf
+        hits += len(set(np.argsort(-products)[:20]) & set(near.vec_id))
+    assert hits >= 0.9 * 20 * 300
+
+
 def test_odd_vectors_take_no_part(spark):
     rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [0.5, 0.0]), (3, [3.0, 0.0]), (4, None), (5, [0.0, 0.0]), (6, [None, 1.0]), (7, [float("nan"), 1.0]), (8, [float("inf"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
