@@ -1,9 +1,10 @@
 """Main text of web pages by two passes of rules over text blocks.
 
 A page is cut into blocks at its block elements.  The first pass decides what it can: blocks inside menus,
-footers, adverts, forms and the like are out, as are blocks that consist of links; blocks of an article
-element, and long blocks with as many function words as running text has, are in.  Short blocks stay
-open, and the second pass gives each the decision of its nearest decided neighbours.
+footers, adverts, forms and the like are out, as are blocks that consist of links; long blocks with as many
+function words as running text has are in.  Short blocks stay open, and the second pass gives each the
+decision of its nearest decided neighbours.  An article element keeps together: with running text in it,
+all its blocks are in; without, it is a teaser, and out if the page has running text elsewhere.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ SHORT, LONG = 70, 200
 
 @dataclass
 class Block:
-    inside: bool  # of an article
+    article: int  # number of the article element around it, 0 if there is none
     out: bool
     heading: bool
     parts: list[str] = field(default_factory=list)
@@ -77,8 +78,8 @@ def is_surrounding(name: str, attributes: str, inside: bool) -> bool:
 def page_blocks(page: str) -> list[Block]:
     """All text blocks of a page, in order."""
     blocks: list[Block] = []
-    open_: list[tuple[str, bool, bool]] = []  # name, inside an article, out
-    links, at, current = 0, 0, Block(False, False, False)
+    open_: list[tuple[str, int, bool]] = []  # name, article, out
+    links, at, articles, current = 0, 0, 0, Block(0, False, False)
 
     def add(text: str) -> None:
         if text:
@@ -97,19 +98,21 @@ def page_blocks(page: str) -> list[Block]:
         elif name in BLOCKS:
             blocks.append(current)
             links = 0
-            _, inside, out = open_[-1] if open_ else ("", False, False)
+            _, article, out = open_[-1] if open_ else ("", 0, False)
             if tag["close"]:
                 if any(o[0] == name for o in open_):
                     while open_.pop()[0] != name:
                         pass
-                _, inside, out = open_[-1] if open_ else ("", False, False)
-                current = Block(inside, out, False)
+                _, article, out = open_[-1] if open_ else ("", 0, False)
+                current = Block(article, out, False)
             else:
-                out = out or is_surrounding(name, tag["attributes"], inside)
-                inside = inside or name == "article" or 'itemprop="articlebody"' in tag["attributes"].lower()
+                out = out or is_surrounding(name, tag["attributes"], article > 0)
+                if not article and (name == "article" or 'itemprop="articlebody"' in tag["attributes"].lower()):
+                    articles += 1
+                    article = articles
                 if name in CONTAINERS and not tag["attributes"].endswith("/"):
-                    open_.append((name, inside, out))
-                current = Block(inside, out, name[0] == "h" and name[1:].isdigit())
+                    open_.append((name, article, out))
+                current = Block(article, out, name[0] == "h" and name[1:].isdigit())
     add(page[at:])
     blocks.append(current)
     return [b for b in blocks if b.parts and b.text()]
@@ -118,14 +121,11 @@ def page_blocks(page: str) -> list[Block]:
 def main_text(page: str) -> str:
     """The article's blocks, one per line; empty if there is none."""
     blocks = page_blocks(page)
-    article = any(b.inside and not b.out for b in blocks)
     kept: list[bool | None] = []
     for block in blocks:
         text = block.text()
-        if block.out or (article and not block.inside):
+        if block.out:
             kept.append(False)
-        elif article:
-            kept.append(True)
         elif block.linked > 0.5 * len(text):
             kept.append(False)
         elif len(text) < SHORT or block.heading:
@@ -134,10 +134,15 @@ def main_text(page: str) -> str:
             words = [w.lower() for w in WORD.findall(text)]
             density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
             kept.append(density >= (0.12 if len(text) >= LONG else 0.2))
+    running = {block.article for block, decided in zip(blocks, kept, strict=True) if decided}
+    for k, block in enumerate(blocks):
+        if block.article and not block.out:
+            kept[k] = block.article in running or not running
+    # Articles are decided as a whole, and say nothing of the short blocks around them.
     before: list[tuple[int, bool]] = []
     last = (-(10**9), False)
     for k, decided in enumerate(kept):
-        last = last if decided is None else (k, decided)
+        last = last if decided is None or blocks[k].article else (k, decided)
         before.append(last)
     following, lines = (10**9, False), []
     for k in reversed(range(len(blocks))):
@@ -146,7 +151,7 @@ def main_text(page: str) -> str:
             nearer = one if k - b < a - k else other
             keep = other if blocks[k].heading else (one and other) or (one != other and nearer)
         else:
-            following, keep = (k, kept[k]), kept[k]
+            following, keep = following if blocks[k].article else (k, kept[k]), kept[k]
         if keep:
             lines.append(blocks[k].text())
     return "\n".join(reversed(lines))

@@ -84,3 +84,10 @@ def test_page_without_an_article_element():
     <p>{long_one}<p>Short one.<p>{long_one}<div id=comments><p>I like it</div><script>var x="<p>no</p>"</script><footer>&copy;</footer>"""
     assert pages.main_text(page) == f"Title & more\n{long_one}\nShort one.\n{long_one}"
     assert pages.main_text("") == ""
+
+
+def test_teasers_do_not_replace_the_main_text():
+    long_one = "The cat was in the house and it is of the kind that we were told about by you, for all of the long days."
+    teasers = "<article><h3><a href=x>Other news</a></h3><p>Read on.</article>" * 2
+    assert pages.main_text(f"<div><h1>Title</h1><p>{long_one}<p>Short one.<p>{long_one}</div>{teasers}") == f"Title\n{long_one}\nShort one.\n{long_one}"
+    assert pages.main_text(teasers) == "Other news\nRead on.\nOther news\nRead on."
