@@ -101,8 +101,11 @@ SIGNATURES = (
     (4, 0.6, "NAME"),
 )
 # Lower-case strings of which every text with a licence statement holds one.
-HINTS = ("licen", "copyright", "gpl", "spdx", "creative", "public domain", "the public", "eupl", "wtfpl", "cddl", "apache", "mozilla", "mpl", "0bsd")
-SHORT_ATTRIBUTION = r"(?i)cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+(?:by|0|zero)"
+HINTS = ("licen", "copyright", "gpl", "spdx", "creative", "domain", "eupl", "wtfpl", "cddl", "apache", "mozilla", "mpl", "bsd", "cc0", "zlib", "postgresql", "openssl")
+# Names that are part of many other words count only after a grant's last words, or as "MIT-0".
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SHORT_NAMES = rf"(?i)(?:under|by|to|of){BETWEEN}(?:(?:the|an?|terms|and|conditions|of){BETWEEN})*(?:mit|isc)|mit{BETWEEN}(?:0|no{BETWEEN}attribution)"
+SHORT_ATTRIBUTION = rf"(?i)cc{BETWEEN}(?:by|0|zero)"
 
 
 def signature_rules() -> list[tuple[str, str, int, float, str]]:
@@ -128,6 +131,8 @@ def spoken_of(text: Column) -> Column:
     found = F.contains(low, F.lit("cc")) & F.rlike(text, F.lit(SHORT_ATTRIBUTION))
     for hint in HINTS:
         found = found | F.contains(low, F.lit(hint))
+    named = F.contains(low, F.lit("mit")) | F.contains(low, F.lit("isc"))
+    found = found | (named & F.rlike(text, F.lit(SHORT_NAMES)))
     return F.coalesce(found, F.lit(False))
 
 
