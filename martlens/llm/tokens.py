@@ -9,7 +9,7 @@ those of the whole text.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -48,15 +48,38 @@ def cut_points(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts[:-1])
 
 
+def cut_outside(starts: np.ndarray, raw: np.ndarray, offsets: np.ndarray, strings: list[bytes]) -> np.ndarray:
+    """Drop the cut points inside any of ``strings``, each of which the tokenizer takes as one token."""
+    data, keep = raw.tobytes() if strings else b"", np.ones(len(starts), dtype=bool)
+    for string in strings:
+        at = data.find(string)
+        while at >= 0:
+            keep[slice(*np.searchsorted(starts, [at + 1, at + len(string)]))] = False
+            at = data.find(string, at + 1)
+    return starts if keep.all() else starts[keep | np.isin(starts, offsets)]
+
+
+def distinct_pieces(raw: np.ndarray, at: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The different pieces among those starting at ``at``, and the number of each piece among them."""
+    bounds = np.append(at, len(raw)).astype(np.int64)
+    pieces = pa.Array.from_buffers(
+        pa.large_binary(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(raw))]
+    ).dictionary_encode()
+    return pieces.dictionary.to_pylist(), pieces.indices.to_numpy(zero_copy_only=False)
+
+
 class PieceEncoder:
-    """Encodes slices of text, remembering the ids of every piece met before."""
+    """Encodes slices of text, remembering the ids of every piece met before.
 
-    def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+    ``encode_pieces`` gives the ids of new pieces, ``cut`` the places where a text may be cut.
+    """
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[bytes]], list[list[int]]],
+        cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = cut_points,
+    ):
+        self.encode_pieces, self.cut = encode_pieces, cut
         self._clear()
 
     def _clear(self) -> None:
@@ -65,8 +88,7 @@ class PieceEncoder:
         self.ends = np.zeros(1 << 16, np.int64)  # of piece k - 1 at k
 
     def _learn(self, pieces: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
-        ids = [e.ids for e in found]
+        ids = self.encode_pieces(pieces)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         count, end = len(self.known), int(self.ends[len(self.known)])
         while count + len(ids) + 1 > len(self.ends):
@@ -80,20 +102,16 @@ class PieceEncoder:
     def encode(self, raw: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, each closed by ``end_id``, and the number of each text's ids."""
         rows = len(offsets) - 1
-        at = cut_points(raw, offsets) if len(raw) else np.zeros(0, np.int64)
+        at = self.cut(raw, offsets) if len(raw) else np.zeros(0, np.int64)
         if not len(at):
             return np.full(rows, end_id, np.uint32), np.ones(rows, np.int64)
         if len(self.known) > STORED_PIECES or self.ends[len(self.known)] > STORED_IDS:
             self._clear()
-        bounds = np.append(at, len(raw)).astype(np.int64)
-        pieces = pa.Array.from_buffers(
-            pa.large_binary(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(raw))]
-        ).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        distinct, which = distinct_pieces(raw, at)
         if new := [p for p in distinct if p not in self.known]:
             self._learn(new)
         slot = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        slot = slot[pieces.indices.to_numpy(zero_copy_only=False)]
+        slot = slot[which]
         first, size = self.ends[slot], self.ends[slot + 1] - self.ends[slot]
         total = np.concatenate(([0], np.cumsum(size)))
         per_row = np.diff(total[np.searchsorted(at, offsets)])
@@ -105,10 +123,30 @@ class PieceEncoder:
         return out, per_row + 1
 
 
+def load_tokenizer(tokenizer_file: str):
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(tokenizer_file)
+
+
 @lru_cache(maxsize=2)
 def piece_encoder(tokenizer_file: str) -> PieceEncoder:
-    """The encoder of this worker process, kept between its tasks."""
-    return PieceEncoder(tokenizer_file)
+    """The encoder of this worker process, kept between its tasks.
+
+    As in the tokenizer itself, the string of a special token stands for that token.
+    """
+    tokenizer = load_tokenizer(tokenizer_file)
+    special = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode_pieces(pieces: list[bytes]) -> list[list[int]]:
+        found = tokenizer.encode_batch_fast([p.decode("utf-8", "replace") for p in pieces], add_special_tokens=False)
+        return [e.ids for e in found]
+
+    def cut(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return cut_outside(cut_points(raw, offsets), raw, offsets, special)
+
+    return PieceEncoder(encode_pieces, cut)
 
 
 def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:

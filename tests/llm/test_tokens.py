@@ -15,12 +15,12 @@ from martlens.llm import packing, token_files
 from martlens.llm.tokens import encoded_texts
 from text_fixtures import texts, tokenizer_file
 
-ODD = [None, "", " ", "\n", "a\n", "\na", "a \nb", "a\n\nb", "it's  x", "é a  b", "<|endoftext|> hi", "trail ", "x's 're", "漢字 b, c.", "a,b;;c", "word " * 3000]
+ODD = [None, "", " ", "\n", "a\n", "\na", "a \nb", "a\n\nb", "it's  x", "é a  b", "<|endoftext|> hi", "a <|endoftext|> b", "a<|endoftext|>b<|endoftext", "a.\n<|endoftext|>\n<|endoftext|>,",
+       "trail ", "x's 're", "漢字 b, c.", "a,b;;c", "word " * 3000]
 
 
 def plain(tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
     return lambda text, end: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
