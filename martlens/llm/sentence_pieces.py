@@ -149,13 +149,18 @@ def vocabulary(model_file: str) -> tuple[MergeVocabulary, PieceEncoder]:
     return own, PieceEncoder(own.encode_parts, own.cut)
 
 
-def word_marked(texts: pa.Array) -> pa.Array:
-    """Texts as the library prepares them: a space before the first character, word marks written as spaces."""
-    texts = pc.replace_substring(pc.fill_null(texts.cast(pa.large_string()), ""), SPACE, " ")
+def space_first(texts: pa.Array) -> pa.Array:
+    """Texts with a space before their first character; null and empty ones are empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
     space, nothing = (pa.scalar(x, pa.large_string()) for x in (" ", ""))
     return pc.if_else(pc.equal(texts, nothing), nothing, pc.binary_join_element_wise(space, texts, nothing))
 
 
+def word_marked(texts: pa.Array) -> pa.Array:
+    """Texts as the library prepares them: a space first, word marks written as spaces."""
+    return pc.replace_substring(space_first(texts), SPACE, " ")
+
+
 def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
     """Ids of whole texts between the begin and end ids: doc_id, ids (little-endian unsigned 32-bit integers).
 

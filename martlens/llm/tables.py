@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from martlens.operators.lineage import checkpoint_root
 
 
-def written_table(df: DataFrame) -> DataFrame:
+def written_table(df: DataFrame, group_rows: int | None = None) -> DataFrame:
     """Write ``df`` once and read it back.
 
     Like a checkpoint it cuts lineage and survives lost executors.  Spark also learns its true size
-    from the files, so it broadcasts the table in later joins only if it is small.
+    from the files, so it broadcasts the table in later joins only if it is small.  Tables with long rows
+    name the number of rows that readers may load at once.
     """
     path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -30,14 +30,19 @@ STORED_IDS = 8_000_000
 STORED_PIECES = 1_000_000
 
 
-def cut_points(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Byte positions at which texts may be cut without changing their tokens, text starts included."""
+def solid_bytes(raw: np.ndarray) -> np.ndarray:
+    """True for bytes that surely belong to no white space."""
     blank, unsure = _BLANK[raw], _UNSURE[raw]
     if unsure.any():
         lead = unsure.copy()
         unsure[1:] |= lead[:-1]
         unsure[2:] |= lead[:-2]
-    solid = ~(blank | unsure)
+    return ~(blank | unsure)
+
+
+def cut_points(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions at which texts may be cut without changing their tokens, text starts included."""
+    blank, solid = _BLANK[raw], solid_bytes(raw)
     starts = np.zeros(len(raw) + 1, dtype=bool)
     starts[1:-2] = solid[:-2] & blank[1:-1] & solid[2:]  # at a single blank ...
     starts[1:] |= starts[:-1] & (raw == 0x0A)  # ... and behind a single line break
