@@ -15,10 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm.buffers import text_slices
-from martlens.llm.sentence_pieces import space_first, vocabulary
+from martlens.llm.sentence_pieces import Spelling, space_first, vocabulary
 from martlens.llm.tables import written_table
 from martlens.llm.tokens import default_tokenizer_file, distinct_pieces, load_tokenizer, solid_bytes
 
 # Text bytes of a block; a longer text is a block of its own.
 BLOCK_BYTES = 1_000_000
 # Words kept per worker before its store starts anew.
-STORED_WORDS = 1_000_000
+STORED_WORDS = 250_000
+# Words aligned in one call.
+LEARNED_WORDS = 20_000
 BLOCKS = (
     "block string, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
     "groups_sha256 array<string>, words array<int>, word_ends array<long>, links array<int>, link_ends array<long>, "
@@ -42,37 +43,28 @@ BLOCKS = (
 TOTALS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Numbers of tokens of both kinds before each common end, the last one included.
+def shared_cuts(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Places in ``a`` of the ends that ``b`` holds too, looking from ``low`` up to ``high`` in each interval.
 
-    ``a`` and ``b`` are the ends of all tokens; their last ones are equal.
+    ``a`` and ``b`` are the rising ends of all tokens of many words; all intervals are searched side by side.
     """
-    cuts = []
-    waiting = [(0, len(a) - 1, 0, len(b) - 1)]  # ends inside an interval, without its own last one
-    while waiting:
-        low, high, first, last = waiting.pop()
-        middle = (low + high) // 2
-        for step in range(high - low if last > first else 0):
-            at = middle + (step + 1) // 2 * (-1 if step % 2 else 1)
-            where = bisect_left(b, a[at], first, last)
-            if where < last and b[where] == a[at]:
-                cuts.append((at + 1, where + 1))
-                waiting += [(low, at, first, where), (at + 1, high, where + 1, last)]
+    cuts = [np.zeros(0, np.int64)]
+    while len(low):
+        middle, at = (low + high) // 2, np.full(len(low), -1)
+        open_, step = np.arange(len(low)), 0
+        while True:  # from the middle outwards, until a common end is met or the interval is exhausted
+            probe = middle[open_] + (step + 1) // 2 * (-1 if step % 2 else 1)
+            inside = (probe >= low[open_]) & (probe < high[open_])
+            open_, probe = open_[inside], probe[inside]
+            if not len(open_):
                 break
-    return [*sorted(cuts), (len(a), len(b))]
-
-
-def overlaps(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """Numbers of the tokens of both kinds whose byte ranges overlap, given their ends."""
-    i = j = 0
-    while i < len(a) and j < len(b):
-        yield i, j
-        end = min(a[i], b[j])
-        i, j = i + (a[i] == end), j + (b[j] == end)
-
-
-def ends_of(tokens: list[bytes]) -> list[int]:
-    return [*accumulate(map(len, tokens))]
+            common = b[np.minimum(np.searchsorted(b, a[probe]), len(b) - 1)] == a[probe]
+            at[open_[common]] = probe[common]
+            open_, step = open_[~common], step + 1
+        cut = at >= 0
+        cuts.append(at[cut])
+        low, high = np.concatenate([low[cut], at[cut] + 1]), np.concatenate([at[cut], high[cut]])
+    return np.sort(np.concatenate(cuts))
 
 
 def gather(ends: np.ndarray, which: np.ndarray) -> np.ndarray:
@@ -114,60 +106,87 @@ class WordAligner:
     def __init__(self, byte_file: str, piece_file: str):
         self.byte_tokenizer = load_tokenizer(byte_file)
         self.byte_tokenizer.encode_special_tokens = True
-        spelled = byte_letters()
-        self.a_bytes = {i: bytes(map(spelled.get, token)) for token, i in self.byte_tokenizer.get_vocab(with_added_tokens=False).items()}
-        self.library = vocabulary(piece_file)[0].library
-        spelling = vocabulary(piece_file)[0].spelling
-        self.b_bytes = [spelling.data[s : s + n].tobytes() for s, n in zip(spelling.starts, spelling.sizes, strict=True)]
+        letters = byte_letters()
+        tokens = sorted((i, token) for token, i in self.byte_tokenizer.get_vocab(with_added_tokens=False).items())
+        spelled = [b""] * (tokens[-1][0] + 1)
+        for i, token in tokens:
+            spelled[i] = bytes(map(letters.__getitem__, token))
+        pieces = vocabulary(piece_file)[0]
+        self.library = pieces.library
+        self.spellings = (Spelling(spelled), pieces.spelling)
+        # Every id as it is written in a group: followed by another id, or as the last of its kind.
+        self.digits = [
+            Spelling([f"{i}{mark}".encode() for mark in (",", last) for i in range(len(spelling.sizes))])
+            for last, spelling in zip("|;", self.spellings, strict=True)
+        ]
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.groups: list[bytes] = []
+        self.groups: list[bytes] = []  # of each word, closed by a semicolon
         self.sizes = np.zeros((4, 0), np.int64)  # tokens of both kinds, groups, links
         self.sound = np.zeros(0, bool)
         self.pairs = np.zeros(0, np.int64)
         self.pair_ends = np.zeros(1, np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
+    def encode(self, words: list[bytes]) -> tuple[list[list[int]], list[list[int]]]:
         first = self.byte_tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        second = self.library.encode([w[1:].decode() for w in words], num_threads=1)  # it puts the first space itself
-        sizes, sound, pairs, counts = [], [], [], []
-        for word, encoded, b in zip(words, first, second, strict=True):
-            a = encoded.ids
-            one, other = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            sound.append(b"".join(one) == word == b"".join(other))
-            if not sound[-1]:
-                sizes.append((0, 0, 0, 0))
-                self.groups.append(b"")
-                counts.append(0)
-                continue
-            ends_a, ends_b = ends_of(one), ends_of(other)
-            cuts = shared_cuts(ends_a, ends_b)
-            texts, i, j = [], 0, 0
-            for next_i, next_j in cuts:
-                texts.append(f"{','.join(map(str, a[i:next_i]))}|{','.join(map(str, b[j:next_j]))}")
-                i, j = next_i, next_j
-            links = [a[i] << 32 | b[j] for i, j in overlaps(ends_a, ends_b)]
-            self.groups.append(";".join(texts).encode())
-            sizes.append((len(a), len(b), len(cuts), len(links)))
-            pairs += links
-            counts.append(len(links))
+        # The library puts the first space itself.
+        return [e.ids for e in first], self.library.encode([w[1:].decode() for w in words], num_threads=1)
+
+    def learn(self, words: list[bytes]) -> None:
+        found = self.encode(words)
+        sound = np.ones(len(words), bool)
+        for ids, spelling in zip(found, self.spellings, strict=True):
+            flat, counts = flatten(ids)
+            text, ends = spelling.spell(flat), list_sums(spelling.sizes[flat], np.cumsum(counts)).cumsum().tolist()
+            sound &= np.fromiter((text[i:j] == w for i, j, w in zip([0, *ends], ends, words, strict=False)), bool, len(words))
+        (a, n_a), (b, n_b) = (flatten([x if good else [] for x, good in zip(ids, sound, strict=True)]) for ids in found)
+        ends_a, ends_b = (np.cumsum(spelling.sizes[ids]) for ids, spelling in zip((a, b), self.spellings, strict=True))
+        last_a, last_b = np.cumsum(n_a), np.cumsum(n_b)
+        inner = shared_cuts(ends_a, ends_b, (last_a - n_a)[sound], last_a[sound] - 1)
+        cuts = np.union1d(inner, last_a[sound] - 1)  # each word's end is common to both
+        cuts_b = np.searchsorted(ends_b, ends_a[cuts])
+        n_groups = np.diff(np.append(0, np.searchsorted(cuts, last_a)))
+        # A link ends where either of its tokens does.
+        link_ends = np.union1d(ends_a, ends_b)
+        a_of, b_of = np.searchsorted(ends_a, link_ends), np.searchsorted(ends_b, link_ends)
+        n_links = np.diff(np.append(0, np.searchsorted(a_of, last_a)))
+        self.groups += self.written_groups((a, b), (cuts, cuts_b), (last_a, last_b))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int64).T], axis=1)
+        self.sizes = np.concatenate([self.sizes, [n_a, n_b, n_groups, n_links]], axis=1)
         self.sound = np.append(self.sound, sound)
-        self.pairs = np.append(self.pairs, np.array(pairs, np.int64))
-        self.pair_ends = np.append(self.pair_ends, self.pair_ends[-1] + np.cumsum(counts))
+        self.pairs = np.append(self.pairs, a[a_of] << 32 | b[b_of])
+        self.pair_ends = np.append(self.pair_ends, self.pair_ends[-1] + np.cumsum(n_links))
+
+    def written_groups(self, ids, cuts, lasts) -> list[bytes]:
+        """The groups of each word as text; ``cuts`` are the last tokens of all groups, ``lasts`` the ends of words."""
+        sides = []
+        for own, cut, digits in zip(ids, cuts, self.digits, strict=True):
+            marked = own.copy()
+            marked[cut] += len(digits.sizes) // 2
+            text, sizes = digits.spell(marked), np.cumsum(digits.sizes[marked])[cut].tolist()
+            sides.append([text[i:j] for i, j in zip([0, *sizes], sizes, strict=False)])
+        groups = [one + other for one, other in zip(*sides, strict=True)]
+        ends = np.searchsorted(cuts[0], lasts[0]).tolist()
+        return [b"".join(groups[i:j]) for i, j in zip([0, *ends], ends, strict=False)]
 
     def slots(self, words: list[bytes]) -> np.ndarray:
         """The number of each word in this store."""
         if len(self.known) > STORED_WORDS:
             self._clear()
-        if new := [w for w in words if w not in self.known]:
-            self.learn(new)
+        new = [w for w in words if w not in self.known]
+        for k in range(0, len(new), LEARNED_WORDS):
+            self.learn(new[k : k + LEARNED_WORDS])
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
 
+def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All values one after another, and the length of each list."""
+    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes
+
+
 @lru_cache(maxsize=1)
 def word_aligner(byte_file: str, piece_file: str) -> WordAligner:
     """The aligner of this worker process, kept between its tasks."""
@@ -195,7 +214,7 @@ def describe_block(aligner: WordAligner, raw: np.ndarray, offsets: np.ndarray) -
     times = np.repeat(np.bincount(local, minlength=len(used)), sizes)
     texts = [aligner.groups[k] for k in slot.tolist()]
     sums = [
-        hashlib.sha256(b";".join(texts[end - count : end])).hexdigest() if count else ""
+        hashlib.sha256(b"".join(texts[end - count : end])[:-1]).hexdigest() if count else ""
         for count, end in zip(words.tolist(), ends.tolist(), strict=True)
     ]
     return {

@@ -28,6 +28,8 @@ from martlens.llm.buffers import text_slices
 from martlens.llm.tokens import PieceEncoder, default_tokenizer_file
 
 SPACE = "▁"
+# Parts kept per worker; its share of an executor's memory holds several workers.
+STORED_PARTS = 200_000
 # A private character between parts when they are compared with the library.
 SEPARATOR = "\ue000"
 # The decoder puts one replacement character for each byte that belongs to no character.
@@ -125,28 +127,30 @@ class MergeVocabulary:
 class Spelling:
     """The bytes that each id stands for, kept as one array to decode many texts at once."""
 
-    def __init__(self, spelled: list[bytes], word_starts: np.ndarray):
+    def __init__(self, spelled: list[bytes], word_starts: np.ndarray | None = None):
         self.data = np.frombuffer(b"".join(spelled), np.uint8)
         self.sizes = np.fromiter(map(len, spelled), np.int64, len(spelled))
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.word_starts = word_starts
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of one document's ids, without the space that encoding put first."""
+    def spell(self, ids: np.ndarray) -> bytes:
+        """The bytes of all ids, one after another."""
         sizes = self.sizes[ids]
         ends = np.cumsum(sizes)
-        if not len(ids) or not ends[-1]:
-            return ""
-        where = np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(ends[-1])
-        first = ids[np.flatnonzero(sizes)[0]]
-        return self.data[where[int(self.word_starts[first]) :]].tobytes().decode("utf-8", "each_byte")
+        return self.data[np.repeat(self.starts[ids] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes()
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of one document's ids, without the space that encoding put first."""
+        shown = np.flatnonzero(self.sizes[ids])
+        skip = len(shown) and int(self.word_starts[ids[shown[0]]])
+        return self.spell(ids)[skip:].decode("utf-8", "each_byte")
 
 
 @lru_cache(maxsize=2)
 def vocabulary(model_file: str) -> tuple[MergeVocabulary, PieceEncoder]:
     """The vocabulary and the store of encoded parts of this worker process."""
     own = MergeVocabulary(model_file)
-    return own, PieceEncoder(own.encode_parts, own.cut)
+    return own, PieceEncoder(own.encode_parts, own.cut, STORED_PARTS)
 
 
 def space_first(texts: pa.Array) -> pa.Array:
@@ -173,7 +177,7 @@ def encode_documents(documents: DataFrame, model_file: str) -> DataFrame:
         begin = np.array([own.begin], "<u4").tobytes()
         for batch in batches:
             keys = batch.column("doc_id")
-            for first, last, raw, offsets in text_slices(word_marked(batch.column("text")), limit=4_000_000, rows=20_000):
+            for first, last, raw, offsets in text_slices(word_marked(batch.column("text")), limit=1_000_000, rows=20_000):
                 ids, counts = encoder.encode(raw, offsets, own.end)
                 data, ends = ids.astype("<u4").tobytes(), 4 * np.cumsum(counts)
                 found = [begin + data[end - 4 * size : end] for size, end in zip(counts.tolist(), ends.tolist(), strict=True)]

@@ -28,6 +28,8 @@ _UNSURE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 # Ids kept per worker before the store starts anew (a bound on memory, not on the input).
 STORED_IDS = 8_000_000
 STORED_PIECES = 1_000_000
+# Pieces encoded in one call.
+LEARNED_PIECES = 50_000
 
 
 def solid_bytes(raw: np.ndarray) -> np.ndarray:
@@ -76,15 +78,17 @@ def distinct_pieces(raw: np.ndarray, at: np.ndarray) -> tuple[list[bytes], np.nd
 class PieceEncoder:
     """Encodes slices of text, remembering the ids of every piece met before.
 
-    ``encode_pieces`` gives the ids of new pieces, ``cut`` the places where a text may be cut.
+    ``encode_pieces`` gives the ids of new pieces, ``cut`` the places where a text may be cut, and ``stored`` the
+    number of pieces to remember.
     """
 
     def __init__(
         self,
         encode_pieces: Callable[[list[bytes]], list[list[int]]],
         cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = cut_points,
+        stored: int = STORED_PIECES,
     ):
-        self.encode_pieces, self.cut = encode_pieces, cut
+        self.encode_pieces, self.cut, self.stored = encode_pieces, cut, stored
         self._clear()
 
     def _clear(self) -> None:
@@ -110,11 +114,12 @@ class PieceEncoder:
         at = self.cut(raw, offsets) if len(raw) else np.zeros(0, np.int64)
         if not len(at):
             return np.full(rows, end_id, np.uint32), np.ones(rows, np.int64)
-        if len(self.known) > STORED_PIECES or self.ends[len(self.known)] > STORED_IDS:
+        if len(self.known) > self.stored or self.ends[len(self.known)] > STORED_IDS:
             self._clear()
         distinct, which = distinct_pieces(raw, at)
-        if new := [p for p in distinct if p not in self.known]:
-            self._learn(new)
+        new = [p for p in distinct if p not in self.known]
+        for k in range(0, len(new), LEARNED_PIECES):
+            self._learn(new[k : k + LEARNED_PIECES])
         slot = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         slot = slot[which]
         first, size = self.ends[slot], self.ends[slot + 1] - self.ends[slot]

@@ -3,8 +3,9 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from itertools import accumulate
 
-import pytest
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -33,7 +34,7 @@ def plain(rows, byte_file, piece_file):
             a, b, spelled = [], [], [[], []]
         ranges = []
         for side in spelled:
-            ends = alignment.ends_of(side)
+            ends = [*accumulate(map(len, side))]
             ranges.append(list(zip([0, *ends], ends)))
         owner = [[k for k, (start, end) in enumerate(side) for _ in range(start, end)] for side in ranges]
         links = sorted(set(zip(*owner)))
@@ -53,10 +54,12 @@ def plain(rows, byte_file, piece_file):
         yield key, n_a, n_b, len(groups), len(pairs), sum(counts[p] == highest[p[1]] for p in pairs), sum(counts[p] for p in pairs), digest
 
 
-@given(st.sets(st.integers(1, 30)), st.sets(st.integers(1, 30)), st.integers(31, 33))
-def test_cuts_are_the_common_ends(a, b, last):
-    a, b = [*sorted(a), last], [*sorted(b), last]
-    assert alignment.shared_cuts(a, b) == [(a.index(x) + 1, b.index(x) + 1) for x in a if x in b]
+@given(st.sets(st.integers(1, 30)), st.sets(st.integers(1, 30), min_size=1), st.integers(0, 30))
+def test_cuts_are_the_common_ends(a, b, split):
+    a, b = sorted(a), sorted(b)
+    middle = sum(x < split for x in a)
+    cuts = alignment.shared_cuts(np.array(a, int), np.array(b), np.array([0, middle]), np.array([middle, len(a)]))
+    assert cuts.tolist() == [a.index(x) for x in a if x in b]
 
 
 def test_alignment_of_whole_documents(spark, texts, tokenizer_file, tmp_path):
