@@ -119,9 +119,10 @@ class WordAligner:
             Spelling([f"{i}{mark}".encode() for mark in (",", last) for i in range(len(spelling.sizes))])
             for last, spelling in zip("|;", self.spellings, strict=True)
         ]
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words."""
         self.known: dict[bytes, int] = {}
         self.groups: list[bytes] = []  # of each word, closed by a semicolon
         self.sizes = np.zeros((4, 0), np.int64)  # tokens of both kinds, groups, links
@@ -174,7 +175,7 @@ class WordAligner:
     def slots(self, words: list[bytes]) -> np.ndarray:
         """The number of each word in this store."""
         if len(self.known) > STORED_WORDS:
-            self._clear()
+            self.clear()
         new = [w for w in words if w not in self.known]
         for k in range(0, len(new), LEARNED_WORDS):
             self.learn(new[k : k + LEARNED_WORDS])
@@ -189,7 +190,7 @@ def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def word_aligner(byte_file: str, piece_file: str) -> WordAligner:
-    """The aligner of this worker process, kept between its tasks."""
+    """The aligner of this worker process; its vocabularies are kept between tasks."""
     return WordAligner(byte_file, piece_file)
 
 
@@ -240,6 +241,9 @@ def aligned_blocks(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
                 block = {"block": uuid.uuid4().hex, "doc_id": keys.slice(first, last - first)} | describe_block(aligner, raw, offsets)
                 columns = [pa.array([x]) if isinstance(x, str) else one_list(x) for x in block.values()]
                 yield pa.RecordBatch.from_arrays(columns, list(block))
+        # The worker stays while later stages run, which need the memory.
+        aligner.clear()
+        pa.default_memory_pool().release_unused()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCKS)
 
