@@ -30,16 +30,12 @@ from martlens.llm.tables import written_table
 from martlens.llm.tokens import default_tokenizer_file, distinct_pieces, load_tokenizer, solid_bytes
 
 # Text bytes of a block; a longer text is a block of its own.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 500_000
 # Words kept per worker before its store starts anew.
 STORED_WORDS = 250_000
 # Words aligned in one call.
 LEARNED_WORDS = 20_000
-BLOCKS = (
-    "block string, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-    "groups_sha256 array<string>, words array<int>, word_ends array<long>, links array<int>, link_ends array<long>, "
-    "pairs array<long>, counts array<long>"
-)
+BLOCKS = "block string, pairs array<long>, counts array<long>, texts binary"
 TOTALS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -195,10 +191,10 @@ def word_aligner(byte_file: str, piece_file: str) -> WordAligner:
 
 
 def describe_block(aligner: WordAligner, raw: np.ndarray, offsets: np.ndarray) -> dict[str, object]:
-    """Everything about a block's texts but their doc_id; see ``BLOCKS``.
+    """What is known of a block's texts before links are counted over the corpus.
 
     Lists of lists are kept flat, with the end of each inner list: ``words`` numbers the words of each text,
-    ``links`` the pairs of each of these words.
+    ``links`` the ``pairs`` of each of these words; ``counts`` says how often each pair is linked.
     """
     rows = len(offsets) - 1
     at = word_starts(raw, offsets)
@@ -230,6 +226,21 @@ def describe_block(aligner: WordAligner, raw: np.ndarray, offsets: np.ndarray) -
     }
 
 
+def packed(columns: dict[str, object]) -> bytes:
+    """Arrays of any lengths as one compressed value, which Spark moves as it is."""
+    arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in columns.values()]
+    row = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in arrays], list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: bytes) -> dict[str, pa.Array]:
+    row = pa.ipc.open_stream(data).read_next_batch()
+    return {name: row.column(name)[0].values for name in row.schema.names}
+
+
 def aligned_blocks(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Align all texts and keep the results in blocks, each with the pairs of ids that it links and their counts."""
 
@@ -238,9 +249,12 @@ def aligned_blocks(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
         for batch in batches:
             keys = batch.column("doc_id")
             for first, last, raw, offsets in text_slices(space_first(batch.column("text")), limit=BLOCK_BYTES, rows=20_000):
-                block = {"block": uuid.uuid4().hex, "doc_id": keys.slice(first, last - first)} | describe_block(aligner, raw, offsets)
-                columns = [pa.array([x]) if isinstance(x, str) else one_list(x) for x in block.values()]
-                yield pa.RecordBatch.from_arrays(columns, list(block))
+                texts = {"doc_id": keys.slice(first, last - first)} | describe_block(aligner, raw, offsets)
+                pairs, counts = texts.pop("pairs"), texts.pop("counts")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([uuid.uuid4().hex]), pa.array([pairs]), pa.array([counts]), pa.array([packed(texts)], pa.binary())],
+                    ["block", "pairs", "counts", "texts"],
+                )
         # The worker stays while later stages run, which need the memory.
         aligner.clear()
         pa.default_memory_pool().release_unused()
@@ -248,12 +262,6 @@ def aligned_blocks(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, BLOCKS)
 
 
-def one_list(values) -> pa.ListArray:
-    """A column of one row, the list of all ``values``."""
-    values = values if isinstance(values, pa.Array) else pa.array(values)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-
-
 def align_documents(documents: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     """Align the byte-level tokens (A) and SentencePiece tokens (B) of whole texts, with a space put first.
 
@@ -269,23 +277,23 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str) -> Da
     scored = totals.join(totals.groupBy("b").agg(F.max("total").alias("highest")), "b").select(
         "pair", F.struct("total", (F.col("total") == F.col("highest")).cast("long").alias("best")).alias("worth")
     )
-    worth = entries.join(scored, "pair").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "worth"))).alias("_worth"))
-    found = blocks.drop("pairs", "counts").join(worth, "block", "left").select(
-        "*", F.col("_worth.worth.total").alias("totals"), F.col("_worth.worth.best").alias("best")
+    worth = entries.join(scored, "pair").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "worth"))).alias("worth"))
+    found = blocks.select("block", "texts").join(worth, "block", "left").select(
+        "texts", F.col("worth.worth.total").alias("total"), F.col("worth.worth.best").alias("best")
     )
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [field.split()[0] for field in TOTALS.split(", ")]
         for batch in batches:
-            for row in range(len(batch)):
-                block = {name: batch.column(name)[row].values for name in batch.schema.names if name not in ("block", "_worth")}
-                words, word_ends, links, link_ends = (block[c].to_numpy() for c in ("words", "word_ends", "links", "link_ends"))
-                for name, values in (("count_sum", "totals"), ("n_best", "best")):
-                    value = np.zeros(0, np.int64) if block[values] is None else block[values].to_numpy()
-                    block[name] = pa.array(list_sums(list_sums(value[links], link_ends)[words], word_ends))
-                names = [field.split()[0] for field in TOTALS.split(", ")]
-                yield pa.RecordBatch.from_arrays([block[name] for name in names], names)
-
-    return found.drop("_worth").mapInArrow(add_up, TOTALS)
+            for data, *worths in zip(*batch.columns, strict=True):
+                texts = unpacked(data.as_py())
+                words, word_ends, links, link_ends = (texts[c].to_numpy() for c in ("words", "word_ends", "links", "link_ends"))
+                for name, worth in zip(("count_sum", "n_best"), worths, strict=True):
+                    value = np.zeros(0, np.int64) if worth.values is None else worth.values.to_numpy()
+                    texts[name] = pa.array(list_sums(list_sums(value[links], link_ends)[words], word_ends))
+                yield pa.RecordBatch.from_arrays([texts[name] for name in names], names)
+
+    return found.mapInArrow(add_up, TOTALS)
 
 
 def document_alignment(
