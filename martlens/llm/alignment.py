@@ -14,7 +14,6 @@ lists are shuffled, counted, and sent back to their blocks.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -35,7 +34,7 @@ BLOCK_BYTES = 500_000
 STORED_WORDS = 250_000
 # Words aligned in one call.
 LEARNED_WORDS = 20_000
-BLOCKS = "block string, pairs array<long>, counts array<long>, texts binary"
+BLOCKS = "pairs array<long>, counts array<long>, texts binary"
 TOTALS = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -252,8 +251,7 @@ def aligned_blocks(documents: DataFrame, byte_file: str, piece_file: str) -> Dat
                 texts = {"doc_id": keys.slice(first, last - first)} | describe_block(aligner, raw, offsets)
                 pairs, counts = texts.pop("pairs"), texts.pop("counts")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([uuid.uuid4().hex]), pa.array([pairs]), pa.array([counts]), pa.array([packed(texts)], pa.binary())],
-                    ["block", "pairs", "counts", "texts"],
+                    [pa.array([pairs]), pa.array([counts]), pa.array([packed(texts)], pa.binary())], ["pairs", "counts", "texts"]
                 )
         # The worker stays while later stages run, which need the memory.
         aligner.clear()
@@ -270,30 +268,27 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str) -> Da
     ``groups_sha256`` of the groups, written as ``a1,a2|b1;a3|b2,b3``.  Texts that are null, empty or not
     spelled by their tokens have none: zeros and an empty string.  Repeated rows count repeatedly.
     """
-    blocks = written_table(aligned_blocks(documents, byte_file, piece_file), group_rows=32)
+    aligned = aligned_blocks(documents, byte_file, piece_file).withColumn("block", F.monotonically_increasing_id())
+    blocks = written_table(aligned, group_rows=32)
     entries = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "entry"))
     entries = entries.select("block", "place", F.col("entry.pairs").alias("pair"), F.col("entry.counts").alias("n"))
     totals = written_table(entries.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.col("pair").bitwiseAND(0xFFFFFFFF)))
     scored = totals.join(totals.groupBy("b").agg(F.max("total").alias("highest")), "b").select(
-        "pair", F.struct("total", (F.col("total") == F.col("highest")).cast("long").alias("best")).alias("worth")
+        "pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best")
     )
-    worth = entries.join(scored, "pair").groupBy("block").agg(F.array_sort(F.collect_list(F.struct("place", "worth"))).alias("worth"))
-    found = blocks.select("block", "texts").join(worth, "block", "left").select(
-        "texts", F.col("worth.worth.total").alias("total"), F.col("worth.worth.best").alias("best")
-    )
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split()[0] for field in TOTALS.split(", ")]
-        for batch in batches:
-            for data, *worths in zip(*batch.columns, strict=True):
-                texts = unpacked(data.as_py())
-                words, word_ends, links, link_ends = (texts[c].to_numpy() for c in ("words", "word_ends", "links", "link_ends"))
-                for name, worth in zip(("count_sum", "n_best"), worths, strict=True):
-                    value = np.zeros(0, np.int64) if worth.values is None else worth.values.to_numpy()
-                    texts[name] = pa.array(list_sums(list_sums(value[links], link_ends)[words], word_ends))
-                yield pa.RecordBatch.from_arrays([texts[name] for name in names], names)
-
-    return found.mapInArrow(add_up, TOTALS)
+    worth = entries.join(scored, "pair").select("block", "place", "total", "best")
+    return blocks.select("block", "texts").groupBy("block").cogroup(worth.groupBy("block")).applyInArrow(add_up, TOTALS)
+
+
+def add_up(block: pa.Table, worth: pa.Table) -> pa.Table:
+    """Results of a block's texts, from the corpus-wide numbers of its pairs."""
+    texts = unpacked(block.column("texts")[0].as_py())
+    words, word_ends, links, link_ends = (texts[c].to_numpy() for c in ("words", "word_ends", "links", "link_ends"))
+    worth = worth.sort_by("place")
+    for name, column in (("count_sum", "total"), ("n_best", "best")):
+        per_word = list_sums(worth.column(column).to_numpy()[links], link_ends)
+        texts[name] = pa.array(list_sums(per_word[words], word_ends))
+    return pa.table({name: texts[name] for name in (field.split()[0] for field in TOTALS.split(", "))})
 
 
 def document_alignment(
