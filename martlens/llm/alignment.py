@@ -276,8 +276,8 @@ def align_documents(documents: DataFrame, byte_file: str, piece_file: str) -> Da
     scored = totals.join(totals.groupBy("b").agg(F.max("total").alias("highest")), "b").select(
         "pair", "total", (F.col("total") == F.col("highest")).cast("long").alias("best")
     )
-    worth = entries.join(scored, "pair").select("block", "place", "total", "best")
-    return blocks.select("block", "texts").groupBy("block").cogroup(worth.groupBy("block")).applyInArrow(add_up, TOTALS)
+    worth = entries.join(scored, "pair").select(F.col("block").alias("of_block"), "place", "total", "best")
+    return blocks.select("block", "texts").groupBy("block").cogroup(worth.groupBy("of_block")).applyInArrow(add_up, TOTALS)
 
 
 def add_up(block: pa.Table, worth: pa.Table) -> pa.Table:
