@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm import decontamination, jaccard_join, packing, quality, secret_scan
-from martlens.llm.tables import written_table
 from martlens.llm.tokens import default_tokenizer_file
-from martlens.operators.lineage import checkpoint_root
+from martlens.operators.lineage import checkpoint_root, written_table
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,3 +35,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Eagerly checkpoint ``df`` to the shared checkpoint folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_table(df: DataFrame, group_rows: int | None = None) -> DataFrame:
+    """Write ``df`` once and read it back.
+
+    Like a checkpoint it cuts lineage and survives lost executors.  Spark also learns its true size
+    from the files: a checkpoint keeps the size estimated for its plan, which grows without bound when joins
+    are repeated, while this table is broadcast exactly if it is small.  Tables with long rows
+    name the number of rows that readers may load at once.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    writer = df.write if group_rows is None else df.write.option("parquet.block.row.count.limit", group_rows)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

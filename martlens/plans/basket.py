@@ -7,7 +7,9 @@ size use Spark ML's parallel FP-growth.  Bundles are connected components of the
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+import math
+
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -118,3 +120,34 @@ def also_bought_products(wh: Warehouse, top: int = 5) -> DataFrame:
         F.col("groups").alias("shared_customers"),
         "a_customers",
     )
+
+
+@analysis
+def next_purchase_sequences(wh: Warehouse, min_share: float = 1 / 2000) -> DataFrame:
+    """Category sequences that many customers follow over successive purchases, of any length.
+
+    Found by pattern growth (PrefixSpan): each customer is one row, the ordered sets of categories bought.
+    ``next_pct`` is the share of those who followed the sequence up to its last step and then took that step too.
+    """
+    orders = wh.fact_orders.where(F.col("customer_key").isNotNull()).select("order_id", "customer_key", "order_purchase_timestamp")
+    categories = wh.dim_products.where(F.col("product_category").isNotNull()).select("product_key", "product_category")
+    bought = wh.fact_order_items.select("order_id", "product_key").join(categories, "product_key").join(orders, "order_id")
+    baskets = bought.groupBy("customer_key", "order_purchase_timestamp").agg(F.collect_set("product_category").alias("categories"))
+    history = F.array_sort(F.collect_list(F.struct("order_purchase_timestamp", "categories")))
+    customers = reliable_checkpoint(baskets.groupBy("customer_key").agg(history.alias("history")).select(F.col("history.categories").alias("sequence")))
+    count = customers.count()
+    least = max(2, math.ceil(count * min_share))
+    # Half a customer less, so that rounding cannot exclude a sequence followed by exactly the least number.
+    miner = PrefixSpan(minSupport=min((least - 0.5) / max(count, 1), 1.0), maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(customers)
+    single = found.where(F.forall("sequence", lambda basket: F.size(basket) == 1) & (F.col("freq") >= least))
+    single = reliable_checkpoint(single.select(F.flatten("sequence").alias("steps"), F.col("freq").alias("customers")))
+    before = single.select(F.col("steps").alias("_before"), F.col("customers").alias("_followed"))
+    longer = single.where(F.size("steps") > 1).withColumn("_before", F.slice("steps", F.lit(1), F.size("steps") - 1))
+    return longer.join(before, "_before").select(
+        F.array_join("steps", "|").alias("sequence"),
+        F.size("steps").alias("steps"),
+        "customers",
+        (F.col("customers") / count).alias("support"),
+        (100.0 * F.col("customers") / F.col("_followed")).alias("next_pct"),
+    )

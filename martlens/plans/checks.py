@@ -11,26 +11,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlens.sources.warehouse import GRAIN_KEYS, TABLES, Warehouse, analysis, declared_schema
+from martlens.sources.warehouse import GRAIN_KEYS, TABLES, Warehouse, analysis, compare_columns
 
 # --- schema --------------------------------------------------------------------------
 
 
 def schema_report_rows(wh: Warehouse) -> list[tuple]:
     rows = []
-    present = set(wh.present())
     for name in TABLES:
-        declared = {f.name.lower(): f.dataType.simpleString() for f in declared_schema(name).fields}
-        found = (
-            {f.name.lower(): f.dataType.simpleString() for f in wh.stored(name).schema.fields} if name in present else {}
-        )
-        for col, dtype in declared.items():
-            got = found.get(col)
-            status = "missing" if got is None else ("ok" if got == dtype else "type_mismatch")
-            rows.append((name, col, dtype, got, status))
-        for col, got in found.items():
-            if col not in declared:
-                rows.append((name, col, None, got, "unexpected"))
+        stored = wh.stored(name)
+        rows += [(name, *column) for column in compare_columns(name, stored.schema if stored else None)]
     return rows
 
 

@@ -404,3 +404,37 @@ def first_order_experience_retention(wh: Warehouse, window_days: int = 180) -> D
         .agg(F.count(F.lit(1)).alias("customers"), F.count("_again").alias("repeat_customers"))
         .withColumn("repeat_pct", share_pct(F.col("repeat_customers"), F.col("customers")))
     )
+
+
+# --- how long customers stay ---------------------------------------------------------
+
+LAPSE_DAYS = 181
+
+
+@analysis
+def customer_survival_curve(wh: Warehouse) -> DataFrame:
+    """Share of customers still active by days since their first purchase (the Kaplan-Meier estimate).
+
+    A customer lapses when 180 days pass without an order.  Customers who have not lapsed when the data ends
+    count as at risk for as long as they were observed, and not as lost.
+    """
+    # A customer has at most one row per calendar day, however many orders.
+    days = customer_orders(wh).select("customer_key", F.to_date("order_purchase_timestamp").alias("day")).distinct()
+    gone = F.date_add("day", LAPSE_DAYS)
+    following = F.lead("day").over(W.partitionBy("customer_key").orderBy("day"))
+    end = latest_purchase_date(wh)
+    steps = days.select("customer_key", "day", F.when(F.coalesce(following >= gone, F.lit(True)), gone).alias("gone"))
+    times = (
+        steps.groupBy("customer_key")
+        .agg(F.min("day").alias("first"), F.min("gone").alias("gone"))
+        .select("first", F.when(F.col("gone") <= end, F.col("gone")).alias("gone"))
+        .select(F.date_diff(F.coalesce("gone", end), "first").alias("days_since_first"), F.col("gone").isNotNull().cast("long").alias("_lapsed"))
+    )
+    # One row per day of observation from here on.
+    per_day = times.groupBy("days_since_first").agg(F.count(F.lit(1)).alias("_leaving"), F.sum("_lapsed").alias("lapsed"))
+    later = W.orderBy(F.desc("days_since_first")).rowsBetween(W.unboundedPreceding, W.currentRow)
+    at_risk = per_day.withColumn("at_risk", F.sum("_leaving").over(later)).where("lapsed > 0")
+    earlier = W.orderBy("days_since_first").rowsBetween(W.unboundedPreceding, W.currentRow)
+    return at_risk.select(
+        "days_since_first", "at_risk", "lapsed", F.product(1 - F.col("lapsed") / F.col("at_risk")).over(earlier).alias("active_share")
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from martlens.functions.expressions import (
+    DELIVERED,
     days_late,
     fractional_days,
     fractional_days_late,
@@ -20,6 +21,7 @@ from martlens.functions.expressions import (
     pct_half_up,
     share_pct,
 )
+from martlens.operators.lineage import reliable_checkpoint
 from martlens.operators.ranking import global_row_number
 from martlens.plans.common import (
     delivered_item_rows,
@@ -298,3 +300,48 @@ def overdue_order_worklist(wh: Warehouse) -> DataFrame:
     )
     ranked = global_row_number(rows, [F.desc("order_value"), F.asc("estimated_timestamp"), F.asc("order_id")], "priority")
     return ranked.select("priority", *rows.columns)
+
+
+# --- what was known about a seller ---------------------------------------------------
+
+
+@analysis
+def seller_history_at_purchase(wh: Warehouse) -> DataFrame:
+    """Each order's sellers with their late share as known when the order was placed.
+
+    Only deliveries completed before the purchase count, so later events never change a row.  A seller's history is
+    added up per day first; within a day, purchases and deliveries are put in order of time.  A seller with
+    very many orders is thereby spread over as many tasks as there are days.
+    """
+    sold = wh.fact_order_items.select("order_id", "seller_key").distinct()
+    orders = wh.fact_orders.select(
+        "order_id",
+        "order_purchase_timestamp",
+        F.when(F.col("order_status") == DELIVERED, F.col("delivered_timestamp")).alias("_delivered"),
+        (F.col("delivered_timestamp") > F.col("estimated_timestamp")).cast("long").alias("_late"),
+    )
+    pairs = reliable_checkpoint(sold.join(orders, "order_id"))
+    purchases = pairs.select(
+        "seller_key", F.col("order_purchase_timestamp").alias("_at"), "order_id", F.lit(0).alias("_n"), F.lit(0).cast("long").alias("_late")
+    )
+    deliveries = pairs.where(F.col("_delivered").isNotNull()).select(
+        "seller_key", F.col("_delivered").alias("_at"), F.lit(None).cast("long").alias("order_id"), F.lit(1).alias("_n"), "_late"
+    )
+    events = purchases.unionByName(deliveries).withColumn("_day", F.to_date("_at"))
+    # Purchases stand before deliveries of the same moment, which were not known yet.
+    until_now = W.partitionBy("seller_key", "_day").orderBy("_at", "_n").rowsBetween(W.unboundedPreceding, W.currentRow)
+    today = events.withColumn("_today", F.sum("_n").over(until_now)).withColumn("_late_today", F.sum("_late").over(until_now))
+    days = events.groupBy("seller_key", "_day").agg(F.sum("_n").alias("_n"), F.sum("_late").alias("_late"))
+    before = W.partitionBy("seller_key").orderBy("_day").rowsBetween(W.unboundedPreceding, -1)
+    days = days.select(
+        "seller_key", "_day", *(F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("_n", "_late"))
+    )
+    past, late = F.col("_today") + F.col("_n_before"), F.col("_late_today") + F.col("_late_before")
+    return today.where(F.col("order_id").isNotNull()).join(days, ["seller_key", "_day"]).select(
+        "order_id",
+        "seller_key",
+        F.col("_at").alias("order_purchase_timestamp"),
+        past.alias("past_deliveries"),
+        late.alias("past_late"),
+        F.when(past > 0, 100.0 * late / past).alias("past_late_pct"),
+    )

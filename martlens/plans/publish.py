@@ -59,6 +59,10 @@ ROW_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'H
 
 
 def default_output_root(spark: SparkSession) -> str:
+    """A folder under the warehouse directory, which a cluster session must name: its default is a local folder."""
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") and not sc.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/martlens"
 
 

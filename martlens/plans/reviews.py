@@ -1,4 +1,4 @@
-"""What customers write in their reviews."""
+"""What customers write in their reviews, and what their scores depend on."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from martlens.functions.expressions import days_late
+from martlens.operators.additive_effects import additive_effects
+from martlens.operators.lineage import reliable_checkpoint
+from martlens.plans.common import delivered_orders, order_scores
+from martlens.plans.delivery import DIFF_HOURS, delay_bucket
 from martlens.sources.warehouse import Warehouse, analysis
 
 # A letter with all letters and combining marks that follow it directly.
@@ -61,3 +66,27 @@ def review_complaint_words(wh: Warehouse, top: int = TOP_WORDS) -> DataFrame:
         (F.col("low_reviews") / F.col("all_low")).alias("low_share"),
         (F.col("other_reviews") / F.greatest("all_other", F.lit(1))).alias("other_share"),
     )
+
+
+@analysis
+def delay_or_product_effect(wh: Warehouse) -> DataFrame:
+    """Whether low scores come from late delivery, the seller or the product: each one's effect beside the others'.
+
+    Every product that a seller sold in a delivered and reviewed order is a case with the order's score.
+    ``avg_score`` is the plain mean over a level's cases, ``adjusted_score`` the score to expect from it if the
+    other two were average.
+    """
+    orders = delivered_orders(wh, "order_id", DIFF_HOURS).join(order_scores(wh).select("order_id", "order_score"), "order_id")
+    orders = orders.select("order_id", "order_score", delay_bucket(days_late(DIFF_HOURS), extended=True).alias("delay"))
+    items = wh.fact_order_items.select("order_id", F.col("seller_key").cast("string").alias("seller"), F.col("product_key").cast("string").alias("product"))
+    cases = reliable_checkpoint(items.distinct().join(orders, "order_id"))
+    mean = cases.agg(F.avg("order_score")).first()[0] or 0.0
+    factors = ("delay", "seller", "product")
+    effects = additive_effects(cases.select(*factors, F.lit(1).alias("n"), (F.col("order_score") - mean).alias("total")), factors, tolerance=2e-3)
+    level = F.explode(F.array(*(F.struct(F.lit(f).alias("factor"), F.col(f).alias("level")) for f in factors)))
+    plain = cases.select(level.alias("_at"), "order_id", "order_score").groupBy("_at.factor", "_at.level").agg(
+        F.count_distinct("order_id").alias("orders"), F.avg("order_score").alias("avg_score")
+    )
+    return plain.join(effects, ["factor", "level"]).select(
+        "factor", "level", "orders", "avg_score", (F.col("effect") + mean).alias("adjusted_score")
+    )

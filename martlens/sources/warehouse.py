@@ -2,7 +2,8 @@
 
 Tables are stored one Parquet dataset per table as ``<root>/<table>.parquet`` (a single file
 or a directory of part files).  A table whose stored columns differ from the
-declared ones raises an error when it is loaded, so no analysis runs on drifted data.
+declared ones, other than in upper and lower case, raises an error when it is loaded, so no analysis
+runs on drifted data.  Each version of a table is looked at once per application.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import functools
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Declared schema of each warehouse table, as Spark DDL, in stored column order.
@@ -102,9 +104,8 @@ class Warehouse:
         if name not in self._tables:
             if self.root is None:
                 raise KeyError(f"table {name!r} was not supplied")
-            stored = self.spark.read.parquet(table_path(self.root, name))
-            check_stored_columns(name, stored)
-            self._tables[name] = stored.select(*declared_schema(name).names)
+            stored = read_stored(self.spark, table_path(self.root, name))
+            self._tables[name] = declared_columns(name, stored)
         return self._tables[name]
 
     def stored(self, name: str) -> DataFrame | None:
@@ -112,34 +113,55 @@ class Warehouse:
         if self.root is None:
             return self._tables.get(name)
         path = table_path(self.root, name)
-        if not _exists(self.spark, path):
-            return None
-        return self.spark.read.parquet(path)
+        return read_stored(self.spark, path) if _modified(self.spark, path) is not None else None
 
     def present(self) -> list[str]:
         """Names of the warehouse tables that exist under the root (or were supplied)."""
         if self.root is None:
             return [t for t in TABLES if t in self._tables]
-        return [t for t in TABLES if _exists(self.spark, table_path(self.root, t))]
-
-
-def check_stored_columns(table: str, stored: DataFrame) -> None:
-    """Raise if a declared column is missing from the stored table or has another type there."""
-    found = {field.name: field.dataType for field in stored.schema}
-    wrong = [
-        f"{field.name} ({'missing' if field.name not in found else found[field.name].simpleString()})"
-        for field in declared_schema(table)
-        if found.get(field.name) != field.dataType
-    ]
-    if wrong:
+        return [t for t in TABLES if _modified(self.spark, table_path(self.root, t)) is not None]
+
+
+def compare_columns(table: str, stored: T.StructType | None) -> list[tuple[str, str | None, str | None, str]]:
+    """Every declared or stored column: name, declared type, stored type and status.
+
+    The status is ``ok``, ``missing``, ``type_mismatch`` or ``unexpected``; names match ignoring case.
+    """
+    declared = {f.name: f.dataType.simpleString() for f in declared_schema(table)}
+    found = {f.name.lower(): f.dataType.simpleString() for f in stored or []}
+    rows = []
+    for name in [*declared, *(c for c in found if c not in declared)]:
+        wanted, got = declared.get(name), found.get(name)
+        status = "missing" if got is None else "unexpected" if wanted is None else "ok" if got == wanted else "type_mismatch"
+        rows.append((name, wanted, got, status))
+    return rows
+
+
+def declared_columns(table: str, stored: DataFrame) -> DataFrame:
+    """The stored table under its declared column names; raises if it departs from them."""
+    if wrong := [f"{name} ({status})" for name, _, _, status in compare_columns(table, stored.schema) if status != "ok"]:
         raise ValueError(f"table {table} differs from its declared columns: {', '.join(wrong)}")
+    names = {name.lower(): name for name in stored.columns}
+    return stored.select(*(F.col(f"`{names[name]}`").alias(name) for name in declared_schema(table).names))
+
+
+# Schemas of tables already read, by application, path and time of their last change.
+_SCHEMAS: dict[tuple[str, str, int | None], T.StructType] = {}
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """A table with its own schema, which is read from the files only when they have changed."""
+    key = (spark.sparkContext.applicationId, path, _modified(spark, path))
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.parquet(path).schema
+    return spark.read.schema(_SCHEMAS[key]).parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+def _modified(spark: SparkSession, path: str) -> int | None:
+    """When a file or folder was last changed, in milliseconds, or None if there is none."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else None
 
 
 def load_warehouse(spark: SparkSession, root: str) -> Warehouse:

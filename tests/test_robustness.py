@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from martlens.plans import customers, forecast, products, sales
+from martlens.plans import checks, customers, forecast, products, profiling, sales
 from martlens.sources.warehouse import TABLES, Warehouse
 from martlens.streaming.jobs import streaming_daily_revenue, streaming_review_scores
 from martlens.streaming.upsert import stream_folder
@@ -20,6 +20,34 @@ def test_missing_column_stops_every_analysis(spark):
         sales.order_status_funnel(spark, root)
 
 
+def test_every_schema_difference_is_reported_and_stops_analyses(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = Warehouse(spark, data_dir("sf0.001"))
+    src.fact_payments.withColumnRenamed("type", "Type").write.parquet(f"{root}/fact_payments.parquet")
+    changed = src.fact_orders.drop("order_status").withColumn("note", F.lit(1)).withColumn("customer_key", F.col("customer_key").cast("int"))
+    changed.write.parquet(f"{root}/fact_orders.parquet")
+    report = {(r.table_name, r.column_name): (r.declared_type, r.found_type, r.status) for r in checks.warehouse_schema_check(spark, root).collect()}
+    assert report["fact_payments", "type"] == ("string", "string", "ok")
+    assert report["fact_orders", "order_status"] == ("string", None, "missing")
+    assert report["fact_orders", "note"] == (None, "int", "unexpected")
+    assert report["fact_orders", "customer_key"] == ("bigint", "int", "type_mismatch")
+    assert report["dim_sellers", "seller_key"] == ("bigint", None, "missing")
+    assert sales.payment_type_mix(spark, root).columns[0] == "type" and sales.payment_type_mix(spark, root).count() > 0
+    src.fact_payments.withColumn("note", F.lit(1)).write.mode("overwrite").parquet(f"{root}/fact_payments.parquet")
+    with pytest.raises(ValueError, match="note"):
+        sales.payment_type_mix(spark, root)
+
+
+def test_catalog_lists_stored_columns(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(dt.date(2024, 1, 1), "search", None)], "month_start date, Channel string, spend decimal(12,2)").write.parquet(f"{root}/marketing_spend.parquet")
+    assert [tuple(r) for r in profiling.catalog_columns(spark, root).collect()] == [
+        ("marketing_spend", "month_start", 1, "date", "YES"),
+        ("marketing_spend", "channel", 2, "string", "YES"),
+        ("marketing_spend", "spend", 3, "decimal(12,2)", "YES"),
+    ]
+
+
 def test_growth_of_a_short_history_is_empty(spark):
     wh = Warehouse(spark, data_dir("sf0.001"))
     early = wh.fact_orders.where(F.col("order_purchase_timestamp") < F.lit("2023-07-01").cast("timestamp_ntz"))
