@@ -122,6 +122,16 @@ def verified_links(pairs: DataFrame, texts: DataFrame, shingle_words: int, perce
     return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
 
+def around_busiest_members(shared: DataFrame) -> DataFrame:
+    """Put the sets of all keys that have the same busiest member together, once each: hub, set_id, label.
+
+    Long texts of one origin share very many keys, and each pair of them would be met once for every key.
+    """
+    busy = shared.groupBy("set_id").agg(F.count(F.lit(1)).alias("_keys"))
+    hubs = shared.join(busy, "set_id").groupBy("key").agg(F.max(F.struct("_keys", "set_id"))["set_id"].alias("hub"))
+    return shared.join(written_table(hubs), "key").select("hub", "set_id", "label").distinct()
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a shingle similarity of ``percent`` or more: doc_id, n_shingles, component_id.
 
@@ -162,8 +172,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         "key", "set_id", F.coalesce("component", "set_id").alias("label")
     )
     open_ = labelled.withColumn("_low", F.min("label").over(by_key)).withColumn("_high", F.max("label").over(by_key)).where("_low < _high")
-    open_ = written_table(open_.select("key", "set_id", "label").join(classes.drop("doc_id"), "set_id"))
-    apart = (F.col("a.key") == F.col("b.key")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.label") != F.col("b.label"))
+    open_ = around_busiest_members(written_table(open_.select("key", "set_id", "label")))
+    open_ = written_table(open_.join(classes.drop("doc_id"), "set_id"))
+    apart = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.label") != F.col("b.label"))
     rest = open_.alias("a").join(open_.alias("b"), apart & may_be_similar(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
     more = written_table(verified_links(rest, texts, shingle_words, percent))
     if not more.isEmpty():

@@ -43,10 +43,11 @@ RULES = (
     Rule("payment", r"[sr]k_live_[A-Za-z0-9]{16,}", r"^.+$", ("k_live_",)),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", r"^.+$", ("eyj",)),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", r"(?s)^.+$", ("private key-----",)),
-    Rule("login_url", r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@[^\s/]+", r"^.+$", ("://",)),
+    # A match takes in the whole run before the colon, so that no run is searched again from each of its letters.
+    Rule("login_url", r"(?<![a-z0-9+.-])[a-z0-9+.-]++://[^\s/:@]+:[^\s/:@]+@[^\s/]+", r"^.+$", ("://",)),
 )
 BASE_KINDS = ("assign", "access", "hex")
-RULES_VERSION = "2"
+RULES_VERSION = "3"
 LEDGER = "blob string, rules_version string, spans array<struct<start:int,rank:int,stop:int>>"
 
 
@@ -110,7 +111,8 @@ def findings_by_document(documents: DataFrame, ledger: DataFrame, rules_version:
 
 def redact(documents: DataFrame, findings: DataFrame, mark: str = "[removed]") -> DataFrame:
     """``documents`` with every found span replaced by ``mark``; texts without findings stay as they are."""
-    cut = findings.where(F.size("spans") > 0).select("doc_id", "spans")
+    found = "_" + max(documents.columns, key=len)  # longer than any name of the documents' own columns
+    cut = findings.where(F.size("spans") > 0).select("doc_id", F.col("spans").alias(found))
 
     def step(seen: Column, span: Column) -> Column:
         gap = F.substring(F.col("text"), seen["stop"] + 1, F.greatest(span["start"] - seen["stop"], F.lit(0)))
@@ -123,8 +125,8 @@ def redact(documents: DataFrame, findings: DataFrame, mark: str = "[removed]") -
         return F.array_join(F.concat(seen["kept"], F.array(rest)), mark)
 
     start = F.struct(F.lit(0).alias("stop"), F.array().cast("array<string>").alias("kept"))
-    clean = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.aggregate("spans", start, step, finish))
-    return documents.join(cut, "doc_id", "left").withColumn("text", clean).drop("spans")
+    clean = F.when(F.col(found).isNull(), F.col("text")).otherwise(F.aggregate(found, start, step, finish))
+    return documents.join(cut, "doc_id", "left").withColumn("text", clean).drop(found)
 
 
 def _listed(spans: Column, rules: tuple[Rule, ...]) -> Column:
