@@ -23,7 +23,10 @@ STATEMENTS = (("mit", "under the mit license"), ("apache-2", "apache license ver
 
 # label | keyword | name, as a pattern over words | 1 if the bare name is unmistakable
 LICENSES = """
-mit | mit | (?:mit|expat)(?: x11)? | 0
+mit | mit | mit(?: x11)? | 0
+mit | expat | expat | 0
+mit | permission | permission is hereby granted free of charge to any person obtaining a copy | 1
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted | 1
 mit-0 | mit | mit (?:no attribution|0) | 1
 apache-2 | apache | apache(?: software)?(?: license)?(?: version)?(?: v)? ?2(?: 0)? | 1
 apache-1.1 | apache | apache(?: software)?(?: license)?(?: version)? 1 1 | 1
@@ -101,7 +104,7 @@ SIGNATURES = (
     (4, 0.6, "NAME"),
 )
 # Lower-case strings of which every text with a licence statement holds one.
-HINTS = ("licen", "copyright", "gpl", "spdx", "creative", "domain", "eupl", "wtfpl", "cddl", "apache", "mozilla", "mpl", "bsd", "cc0", "zlib", "postgresql", "openssl")
+HINTS = ("licen", "copyright", "gpl", "spdx", "creative", "domain", "eupl", "wtfpl", "cddl", "apache", "mozilla", "mpl", "bsd", "cc0", "zlib", "postgresql", "openssl", "hereby", "redistribution")
 # Names that are part of many other words count only after a grant's last words, or as "MIT-0".
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 SHORT_NAMES = rf"(?i)(?:under|by|to|of){BETWEEN}(?:(?:the|an?|terms|and|conditions|of){BETWEEN})*(?:mit|isc)|mit{BETWEEN}(?:0|no{BETWEEN}attribution)"
@@ -145,12 +148,10 @@ def detect_licenses(documents: DataFrame) -> DataFrame:
         signature_rules(), "keyword string, label string, priority int, certainty double, pattern string"
     )
     keywords = F.array(*(F.lit(k) for k in sorted({r[0] for r in signature_rules()})))
-    words = documents.where(spoken_of(F.col("text"))).select("doc_id", words_of(F.col("text")).alias("words"))
-    gated = words.select(
-        "doc_id",
-        F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("line"),
-        F.explode_outer(F.array_intersect("words", keywords)).alias("keyword"),
-    )
+    line = F.concat(F.lit(" "), F.array_join(words_of(F.col("text")), " "), F.lit(" "))
+    lines = documents.where(spoken_of(F.col("text"))).select("doc_id", line.alias("line"))
+    # A keyword may stand inside a word, as in "gpl3" or "freebsd".
+    gated = lines.select("doc_id", "line", F.explode(F.filter(keywords, lambda k: F.contains("line", k))).alias("keyword"))
     met = gated.join(rules, "keyword").where(F.expr("line rlike pattern"))
     pieces = met.select(
         "doc_id", "label", "priority", "certainty", "pattern",
