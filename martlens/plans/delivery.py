@@ -188,17 +188,17 @@ def _timed(df: DataFrame) -> DataFrame:
 _TIMES = ("order_purchase_timestamp", "delivered_timestamp", "estimated_timestamp")
 
 
+def _seller_deliveries(wh: Warehouse) -> DataFrame:
+    """Delivered orders with their times, once per seller and order."""
+    rows = delivered_item_rows(wh, order_cols=_TIMES, item_cols=("seller_key",)).where(F.col("delivered_timestamp").isNotNull())
+    return _timed(rows.select("seller_key", "order_id", *_TIMES).distinct())
+
+
 @analysis
 def delivery_time_by_seller(wh: Warehouse) -> DataFrame:
     """Actual against promised delivery days per seller, once per seller and order."""
-    pairs = (
-        delivered_item_rows(wh, order_cols=_TIMES, item_cols=("seller_key",))
-        .where(F.col("delivered_timestamp").isNotNull())
-        .select("seller_key", "order_id", *_TIMES)
-        .distinct()
-    )
     return (
-        _timed(pairs)
+        _seller_deliveries(wh)
         .groupBy("seller_key")
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -211,6 +211,41 @@ def delivery_time_by_seller(wh: Warehouse) -> DataFrame:
     )
 
 
+@analysis
+def seller_service_ranking(wh: Warehouse) -> DataFrame:
+    """Sellers from slowest to fastest delivery, fair to those with few orders.
+
+    A seller's mean is drawn towards the mean of all deliveries, the more the fewer orders it has.  How strongly
+    follows from the data: from the spread of delivery days within sellers and between them.
+    """
+    sellers = reliable_checkpoint(
+        _seller_deliveries(wh)
+        .groupBy("seller_key")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg("delivery_days").alias("avg_delivery_days"),
+            (F.var_pop("delivery_days") * F.count(F.lit(1))).alias("_spread"),
+        )
+    )
+    n, a = F.col("orders"), F.col("avg_delivery_days")
+    total = sellers.agg(
+        F.sum(n).alias("n"), F.count(n).alias("k"), F.sum(n * a).alias("days"), F.sum("_spread").alias("spread"),
+        F.sum(n * n).alias("squares"), F.sum(n * a * a).alias("days_squared"),
+    ).first()
+    count = total["n"] or 0
+    mean = total["days"] / count if count else 0.0
+    fair = F.lit(mean)
+    if count > total["k"] > 1:
+        within = total["spread"] / (count - total["k"])
+        apart = total["days_squared"] - count * mean**2
+        between = (apart - (total["k"] - 1) * within) / (count - total["squares"] / count)
+        if between > 0:
+            fair = (n * between * a + within * mean) / (n * between + within)
+    rated = sellers.select("seller_key", "orders", "avg_delivery_days", fair.alias("fair_delivery_days"))
+    ranked = global_row_number(rated, [F.desc("fair_delivery_days"), F.col("seller_key")], "service_rank")
+    return ranked.select("service_rank", *rated.columns)
+
+
 @analysis
 def delivery_time_by_region(wh: Warehouse) -> DataFrame:
     """Delivery days per destination region against the order-weighted overall mean."""

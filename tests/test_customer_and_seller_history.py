@@ -38,6 +38,26 @@ def test_a_busy_seller_is_spread_by_day(spark):
     assert len(windows) == 4 and all(re.match(r"seller_key#\d+L?, (_day#\d+, _at#\d+|_day#\d+)$", w) for w in windows), windows
 
 
+def test_fair_delivery_days_predict_later_ones_better(spark):
+    # Made-up sellers with their own speed; most have few orders, on which their plain mean says little.
+    choose = random.Random(12)
+    start, speeds, orders, items = dt.datetime(2024, 1, 1), {}, [], []
+    for seller in range(80):
+        speeds[seller] = choose.gauss(10, 1)
+        for _ in range(choose.choice([2, 3, 4, 50])):
+            days = dt.timedelta(days=max(0.1, choose.gauss(speeds[seller], 4)))
+            items.append((len(orders), seller))
+            orders.append((len(orders), "delivered", start, start + days, start))
+    wh = small_warehouse(
+        spark,
+        fact_orders=("order_id long, order_status string, order_purchase_timestamp timestamp_ntz, delivered_timestamp timestamp_ntz, estimated_timestamp timestamp_ntz", orders),
+        fact_order_items=("order_id long, seller_key long", items),
+    )
+    rows = delivery.seller_service_ranking(wh).collect()
+    raw, fair = (sum((r[c] - speeds[r.seller_key]) ** 2 for r in rows) for c in ("avg_delivery_days", "fair_delivery_days"))
+    assert fair < raw / 2 and sorted(r.service_rank for r in rows) == [*range(1, 81)]
+
+
 def exact_effects(cases, factors):
     """Effects by solving the whole system at once; cases are (levels, deviation)."""
     levels = sorted({(f, x) for row, _ in cases for f, x in zip(factors, row)})
