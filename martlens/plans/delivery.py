@@ -8,6 +8,8 @@ join, so a review never multiplies item rows unless an analysis asks for that we
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -380,3 +382,41 @@ def seller_history_at_purchase(wh: Warehouse) -> DataFrame:
         late.alias("past_late"),
         F.when(past > 0, 100.0 * late / past).alias("past_late_pct"),
     )
+
+
+# --- what to promise -----------------------------------------------------------------
+
+# Routes from the finest to the coarsest; an order gets the finest with enough earlier deliveries.
+ROUTES = (("customer_state", "seller_state"), ("customer_region", "seller_state"), ("customer_state",), ("seller_state",))
+
+
+@analysis
+def delivery_date_promise(
+    wh: Warehouse, learn_until: dt.date = dt.date(2024, 7, 1), share: float = 0.9, min_orders: int = 200
+) -> DataFrame:
+    """Days to promise for each order from ``learn_until`` on, so that ``share`` of them arrive in time.
+
+    Learned from the delivery days of earlier orders on the same route.  A route needs ``min_orders`` of them, else a
+    coarser one counts, and at last all orders.  An order with several sellers gets the longest of their promises.
+    Without any earlier delivery the promise is NULL.
+    """
+    sellers = wh.dim_sellers.select("seller_key", "seller_state")
+    origins = wh.fact_order_items.select("order_id", "seller_key").join(sellers, "seller_key").select("order_id", "seller_state").distinct()
+    homes = wh.dim_customers.select("customer_key", "customer_state", "customer_region")
+    start = F.lit(learn_until).cast("timestamp_ntz")
+
+    def with_places(orders: DataFrame) -> DataFrame:
+        return orders.join(origins, "order_id", "left").join(homes, "customer_key", "left")
+
+    earlier = delivered_orders(wh).where((F.col("order_purchase_timestamp") < start) & F.col("delivered_timestamp").isNotNull()).select(
+        "order_id", "customer_key", F.greatest(fractional_days("order_purchase_timestamp", "delivered_timestamp"), F.lit(0.0)).alias("days")
+    )
+    covering = F.percentile_approx("days", share, 10_000)
+    learned = reliable_checkpoint(with_places(earlier))
+    promised = with_places(wh.fact_orders.where(F.col("order_purchase_timestamp") >= start).select("order_id", "customer_key"))
+    for level, route in enumerate(ROUTES):
+        known = learned.groupBy(*route).agg(covering.alias(f"_{level}"), F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
+        promised = promised.join(known.drop("_n"), list(route), "left")
+    overall = earlier.select(covering).scalar()
+    days = F.coalesce(*(F.col(f"_{level}") for level in range(len(ROUTES))), overall)
+    return promised.groupBy("order_id").agg(F.max(days).alias("promised_days"))

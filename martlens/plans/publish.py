@@ -14,8 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martlens.functions.expressions import DELIVERED, month_start
+from martlens.operators.lineage import written_table
 from martlens.plans import customers, delivery, products, sales
 from martlens.plans.checks import require_valid_schema
+from martlens.plans.common import delivered_orders, money
 from martlens.sources.warehouse import GRAIN_KEYS, Warehouse, analysis
 
 # The standard analyses published as tables, in publishing order.
@@ -134,6 +137,92 @@ def sales_mart_build(wh: Warehouse, output_root: str | None = None) -> DataFrame
     return wh.spark.read.schema(sales_rows.schema).parquet(f"{root}/sales")
 
 
+@analysis
+def customer_mart_build(wh: Warehouse, output_root: str | None = None) -> DataFrame:
+    """Write one flat row per customer for loyalty and marketing work, and return the written table.
+
+    Orders of any status count, units and revenue only where delivered.  Customers without orders stay, with
+    zeros.  Item and review rows loaded twice count once.
+    """
+    path = (output_root or default_output_root(wh.spark)).rstrip("/") + "/mart/customers"
+    ordered = wh.fact_orders.where(F.col("customer_key").isNotNull())
+    scores = wh.fact_reviews.distinct().groupBy("order_id").agg(F.avg("score").alias("score"))
+    per_customer = ordered.join(scores, "order_id", "left").groupBy("customer_key").agg(
+        F.min("order_purchase_timestamp").alias("first_order"),
+        F.max("order_purchase_timestamp").alias("last_order"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("flag_delivered_after_estimated") == 1).alias("late_orders"),
+        F.avg("score").alias("avg_score"),
+    )
+    items = wh.fact_order_items.select("order_id", "order_item_id", "product_key", "price").dropDuplicates(["order_id", "order_item_id"])
+    per_category = (
+        items.join(ordered.where(F.col("order_status") == DELIVERED).select("order_id", "customer_key"), "order_id")
+        .join(wh.dim_products.select("product_key", "product_category"), "product_key", "left")
+        .groupBy("customer_key", "product_category")
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+    )
+    favourite = F.min(F.when(F.col("product_category").isNotNull(), F.struct(-F.col("units"), "product_category")))
+    bought = per_category.groupBy("customer_key").agg(
+        favourite["product_category"].alias("top_category"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    since = F.date_diff(customers.latest_purchase_date(wh), F.to_date("last_order"))
+    mart = (
+        wh.dim_customers.select("customer_key", "customer_state", "customer_region")
+        .join(per_customer, "customer_key", "left")
+        .join(bought, "customer_key", "left")
+        .select(
+            "customer_key", "customer_state", "customer_region", "first_order", "last_order", since.alias("days_since_last"),
+            *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("orders", "late_orders")), "avg_score",
+            F.coalesce("units", F.lit(0).cast("long")).alias("units"), money(F.coalesce("revenue", F.lit(0))).alias("revenue"), "top_category",
+        )
+    )
+    mart.write.mode("overwrite").parquet(path)
+    return wh.spark.read.schema(mart.schema).parquet(path)
+
+
+@analysis
+def sales_cube_build(wh: Warehouse, output_root: str | None = None) -> DataFrame:
+    """Write orders, buyers, units and revenue by month, customer state and category, with all subtotals.
+
+    Returns the written table; the flags ``all_months``, ``all_states`` and ``all_categories`` tell totals from unknown values.
+    Rows are first added up per order and category, then per buyer, so that no distinct count is needed: an
+    order has one month, a buyer one state.
+    """
+    path = (output_root or default_output_root(wh.spark)).rstrip("/") + "/mart/sales_cube"
+    items = wh.fact_order_items.select("order_id", "order_item_id", "product_key", "price").dropDuplicates(["order_id", "order_item_id"])
+    orders = delivered_orders(wh, "order_id", "customer_key", month_start("order_purchase_timestamp").alias("month_start"))
+    sums = (F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    own = ("order_id", "customer_key", "month_start")
+    by_category = written_table(
+        items.join(wh.dim_products.select("product_key", "product_category"), "product_key", "left")
+        .groupBy("order_id", "product_category")
+        .agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"))
+        .join(orders, "order_id")
+    )
+    states = wh.dim_customers.select("customer_key", "customer_state")
+    parts = []
+    for rows, category in ((by_category, ["product_category"]), (by_category.groupBy(*own).agg(*sums), [])):
+        for month in (["month_start"], []):
+            buyers = rows.groupBy(*month, *category, "customer_key").agg(F.count(F.lit(1)).alias("orders"), *sums)
+            cells = buyers.join(states, "customer_key", "left").groupBy(*month, *category, "customer_state").agg(
+                F.sum("orders").alias("orders"), F.count("customer_key").alias("customers"), *sums
+            )
+            totals = cells.groupBy(*month, *category).agg(F.sum("orders").alias("orders"), F.sum("customers").alias("customers"), *sums)
+            for part, state in ((cells, True), (totals.where("orders > 0"), False)):
+                parts.append(
+                    part.select(
+                        F.lit(not month).alias("all_months"), F.lit(not state).alias("all_states"), F.lit(not category).alias("all_categories"),
+                        (F.col("month_start") if month else F.lit(None).cast("date")).alias("month_start"),
+                        (F.col("customer_state") if state else F.lit(None).cast("string")).alias("customer_state"),
+                        (F.col("product_category") if category else F.lit(None).cast("string")).alias("product_category"),
+                        "orders", "customers", "units", money("revenue").alias("revenue"),
+                    )
+                )
+    cube = reduce(DataFrame.unionAll, parts)
+    cube.write.mode("overwrite").parquet(path)
+    return wh.spark.read.schema(cube.schema).parquet(path)
+
+
 @analysis
 def business_questions_run(wh: Warehouse) -> DataFrame:
     """Every business-question statement's result set, as (statement, row) JSON rows."""
