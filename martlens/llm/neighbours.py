@@ -13,6 +13,7 @@ How many blocks a query has to meet depends on the data: where neighbours are ha
 as in random data of many dimensions, they lie far apart on every curve.  So a sample of the queries is first
 compared with all vectors, and the windows are made wide enough to hold nearly all neighbours of the sample.
 Where such windows hold as much as the table, every query meets every vector once, and the result is exact.
+This holds for tables of every size.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.operators.ranking import global_row_number
 
 CURVES = 4
-BLOCK_ROWS = 16_384
+# Blocks hold at most this many rows, and fewer if a curve would have fewer than LEAST_BLOCKS otherwise.
+BLOCK_ROWS, LEAST_BLOCKS = 16_384, 32
 AXES, BITS = 8, 7
 # Queries compared with all vectors to set the windows, and the share of their neighbours that windows must hold.
 SAMPLE, HELD = 200, 0.95
@@ -132,15 +134,12 @@ def nearest_neighbours(
     )
     own = vectors.where(sound).select("vec_id", "embedding", F.expr(is_query).alias("query"))
     squares = F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
-    shape = own.agg(F.mode(F.size("embedding")), F.max(squares), F.count("*") + F.count_if("query")).first()
+    shape = own.agg(F.mode(F.size("embedding")), F.max(squares), F.count("*"), F.count_if("query")).first()
     width, longest = shape[0] or 0, shape[1] or 1.0
     own = own.where(F.size("embedding") == width)
-    # The narrowest windows are three blocks on every curve; a table of no more than that is compared in full.
-    least = 3 * curves
-    full = shape[2] <= least * block_rows
-    if full:
-        curves, block_rows = 1, max(1, -(-shape[2] // least))
-    blocks = -(-shape[2] // block_rows)
+    placed_rows = shape[2] + shape[3]  # a query has a place as a row and one as a query
+    block_rows = max(1, min(block_rows, -(-placed_rows // LEAST_BLOCKS)))
+    blocks = -(-placed_rows // block_rows)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,12 +166,22 @@ def nearest_neighbours(
     ranked = global_row_number(placed, order, "_rank")
     block = F.floor(((F.col("_rank") - 1) % F.greatest(F.col("_rows") / curves, F.lit(1))) / block_rows).cast("int")
     places = ranked.select("vec_id", "curve", "query", block.alias("block"))
-    reach = blocks if full else max(1, needed_reach(own, places, width, k))
+    reach = max(1, needed_reach(own, places, width, k))
     if curves * (2 * reach + 1) >= blocks:
         places, reach = places.where("curve = 0"), blocks
-    near = F.sequence(F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(max(blocks - 1, 0))))
-    visits = places.select("vec_id", "curve", "query", F.explode(F.when(F.col("query"), near).otherwise(F.array("block"))).alias("block"))
-    visits = visits.groupBy("vec_id").agg(F.collect_set(F.struct("curve", "query", "block")).alias("visits"))
+    # A block's queries are split by their own place, so that no group holds more of them than a few blocks' rows.
+    span = max(1, BLOCK_ROWS * blocks // max(1, shape[3]))
+
+    def window(unit: int) -> Column:
+        low, high = F.greatest(F.col("block") - reach, F.lit(0)), F.least(F.col("block") + reach, F.lit(max(blocks - 1, 0)))
+        return F.sequence(F.floor(low / unit).cast("int"), F.floor(high / unit).cast("int"))
+
+    own_part = F.floor(F.col("block") / span).cast("int")
+    meetings = F.when(F.col("query"), F.transform(window(1), lambda b: F.struct(b.alias("block"), own_part.alias("part")))).otherwise(
+        F.transform(window(span), lambda part: F.struct(F.col("block").alias("block"), part.alias("part")))
+    )
+    visits = places.select("vec_id", "curve", "query", F.inline(meetings))
+    visits = visits.groupBy("vec_id").agg(F.collect_set(F.struct("curve", "query", "block", "part")).alias("visits"))
     grouped = own.select("vec_id", "embedding").join(visits, "vec_id").select("vec_id", "embedding", F.inline("visits"))
 
     def search(table: pa.Table) -> pa.Table:
@@ -181,7 +190,7 @@ def nearest_neighbours(
         x = table.column("embedding").combine_chunks().flatten().to_numpy().astype(float).reshape(len(ids), width)
         return found_table(x[asked], ids[asked], x[~asked], ids[~asked], k)
 
-    return best_of(grouped.groupBy("curve", "block").applyInArrow(search, "query_id long, vec_id long, score double"), k)
+    return best_of(grouped.groupBy("curve", "block", "part").applyInArrow(search, "query_id long, vec_id long, score double"), k)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

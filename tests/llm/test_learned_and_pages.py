@@ -34,14 +34,14 @@ def test_neighbours_find_nearly_all_nearest(spark):
     folder = data_dir("sf0.1")
     table = spark.read.parquet(f"{folder}/embeddings.parquet").toPandas()
     ids, x = table.vec_id.to_numpy(), np.stack(table.embedding).astype(float)
-    got = neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 20 = 0", block_rows=300).toPandas()
+    got = neighbours.nearest_neighbours(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 20 = 0").toPandas()
     hits = 0
     for query, near in got.groupby("query_id"):
         products = x @ x[ids == query][0]
         products[ids == query] = -np.inf
         hits += len(set(ids[np.lexsort((ids, -products))[:20]]) & set(near.vec_id))
         assert near["rank"].tolist() == list(range(1, 21))
-    assert hits / len(got) > 0.6  # windows of 300 rows on purpose; the usual ones hold all of this table
+    assert hits / len(got) > 0.95
 
 
 @pytest.mark.parametrize("centres", [0, 100])
