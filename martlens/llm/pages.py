@@ -1,9 +1,10 @@
 """Main text of web pages by two passes of rules over text blocks.
 
 A page is cut into blocks at its block elements.  The first pass decides what it can: blocks inside menus,
-footers, adverts, forms and the like are out, as are blocks that consist of links; long blocks with as many
-function words as running text has are in.  Short blocks stay open, and the second pass gives each the
-decision of its nearest decided neighbours.  An article element keeps together: with running text in it,
+footers, adverts, forms and the like are out, as are blocks that consist of links or have hardly any function words;
+long blocks with as many function words as running text has are in.  Short and unclear blocks stay open, and the second
+pass gives each the decision of its nearest decided neighbours; a menu or footer says nothing of the text next to it.
+An article element keeps together: with running text in it,
 all its blocks are in; without, it is a teaser, and out if the page has running text elsewhere.
 """
 
@@ -51,6 +52,7 @@ STOP_WORDS = frozenset(
     " che di e gli i nel non per più sono um uma os do da dos das em ao não het een van voor niet zijn op dat".split()
 )
 SHORT, LONG = 70, 200
+FEW = 0.05  # share of function words below which a longer block is no running text
 
 
 @dataclass
@@ -133,16 +135,17 @@ def main_text(page: str) -> str:
         else:
             words = [w.lower() for w in WORD.findall(text)]
             density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
-            kept.append(density >= (0.12 if len(text) >= LONG else 0.2))
+            kept.append(True if density >= (0.12 if len(text) >= LONG else 0.2) else False if density < FEW else None)
     running = {block.article for block, decided in zip(blocks, kept, strict=True) if decided}
     for k, block in enumerate(blocks):
         if block.article and not block.out:
             kept[k] = block.article in running or not running
-    # Articles are decided as a whole, and say nothing of the short blocks around them.
+    # Articles are decided as a whole, and marked surroundings by their markup: neither says anything of open blocks nearby.
+    silent = [bool(block.article) or block.out for block in blocks]
     before: list[tuple[int, bool]] = []
     last = (-(10**9), False)
     for k, decided in enumerate(kept):
-        last = last if decided is None or blocks[k].article else (k, decided)
+        last = last if decided is None or silent[k] else (k, decided)
         before.append(last)
     following, lines = (10**9, False), []
     for k in reversed(range(len(blocks))):
@@ -151,7 +154,7 @@ def main_text(page: str) -> str:
             nearer = one if k - b < a - k else other
             keep = other if blocks[k].heading else (one and other) or (one != other and nearer)
         else:
-            following, keep = following if blocks[k].article else (k, kept[k]), kept[k]
+            following, keep = following if silent[k] else (k, kept[k]), kept[k]
         if keep:
             lines.append(blocks[k].text())
     return "\n".join(reversed(lines))

@@ -4,6 +4,7 @@ import html
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir
@@ -78,6 +79,12 @@ def test_articles_of_whole_pages(spark):
         assert got[page.page_id] == "\n".join(b for b in blocks if b)
 
 
+def test_most_articles_are_found_without_their_element():
+    stored = pq.read_table(f"{data_dir('sf0.01')}/pages.parquet", columns=["html"]).column("html").to_pylist()
+    same = [pages.main_text(page) == pages.main_text(re.sub(r"<(/?)article>", r"<\1div>", page)) for page in stored]
+    assert sum(same) > 0.9 * len(same)
+
+
 def test_page_without_an_article_element():
     long_one = "The cat was in the house and it is of the kind that we were told about by you, for all of the long days."
     page = f"""<div class="top-header">Site</div><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><h1>Title &amp; more</h1>
