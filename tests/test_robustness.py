@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -96,6 +97,44 @@ def test_total_forecast_of_a_flat_series(spark):
         assert r.revenue_error_pct == pytest.approx(0, abs=1e-6) and r.revenue_growth == pytest.approx(0, abs=1e-9)
 
 
+def test_total_forecast_of_a_growing_seasonal_series(spark):
+    # Made-up sales: one order on the first of each month, with a rising price and a peak every November.
+    prices = np.array([1000.0 + 40 * k + (k * k) % 7 + (600 if k % 12 == 10 else 0) for k in range(33)])
+    times = [dt.datetime(2022 + k // 12, k % 12 + 1, 1) for k in range(33)]
+    orders = [(k, "delivered", t) for k, t in enumerate(times)]
+    small = Warehouse(
+        spark,
+        tables={
+            "fact_orders": spark.createDataFrame(orders, "order_id long, order_status string, order_purchase_timestamp timestamp_ntz"),
+            "fact_order_items": spark.createDataFrame(list(enumerate(prices.tolist())), "order_id long, price double").withColumn("price", F.col("price").cast("decimal(12,2)")),
+        },
+    )
+
+    def trend_and_season(y):
+        t = np.arange(len(y) + 3)
+        line = np.polyval(np.polyfit(t[:-3], y, 1), t)
+        return [line[k] + np.mean((y - line[:-3])[k % 12 :: 12]) for k in t[-3:]]
+
+    def autoregression(y):
+        steps = np.diff(y)
+        slope, constant = np.polyfit(steps[:-1], steps[1:], 1)
+        level, step, ahead = y[-1], steps[-1], []
+        for _ in range(3):
+            step = constant + slope * step
+            level += step
+            ahead.append(level)
+        return ahead
+
+    plain = {"moving_average": lambda y: [y[-3:].mean()] * 3, "trend_seasonal": trend_and_season, "autoregressive": autoregression}
+    rows = forecast.total_sales_forecast(small).orderBy("month_start").collect()
+    for method, ahead in plain.items():
+        got = [r for r in rows if r.method == method]
+        assert [r.revenue_forecast for r in got] == pytest.approx(ahead(prices))
+        assert [r.revenue_growth for r in got] == pytest.approx(np.array(ahead(prices)) / prices[-1] - 1)
+        error = 100 * np.abs(np.array(ahead(prices[:-3])) - prices[-3:]).sum() / prices[-3:].sum()
+        assert [r.revenue_error_pct for r in got] == pytest.approx([error] * 3)
+
+
 def test_orders_of_one_very_active_customer_are_split(spark):
     n = 400_000
     rows = spark.range(n).select(
