@@ -2,11 +2,12 @@
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from martlens.plans.publish import PUBLISHED, analysis_results_publish, business_questions_run, fact_repeat_cleanup, sales_mart_build
+from martlens.plans.publish import PUBLISHED, analysis_results_publish, business_questions_run, customer_mart_build, fact_repeat_cleanup, sales_mart_build
 from martlens.sources.warehouse import Warehouse
 
 
@@ -53,3 +54,23 @@ def test_sales_mart_keeps_every_item_once(spark):
     keys = ["order_id", "order_item_id"]
     both = mart.select(keys).unionAll(lost.select(keys))
     assert both.count() == both.distinct().count() == wh.fact_order_items.select(keys).distinct().count()
+
+
+def test_customer_rows_stay_readable_when_the_table_is_replaced(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    large, small = (Warehouse(spark, data_dir(name)) for name in ("sf0.01", "sf0.001"))
+    first = customer_mart_build(large, output_root=out)
+    second = customer_mart_build(small, output_root=out)
+    assert first.count() == large.dim_customers.count()
+    table = spark.read.parquet(os.path.join(out, "mart", "customers"))
+    assert table.count() == second.count() == small.dim_customers.count()
+    assert table.exceptAll(second).count() == 0
+
+
+def test_overlapping_customer_tables_leave_one_runs_rows(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sources = [Warehouse(spark, data_dir(name)) for name in ("sf0.01", "sf0.001", "sf0.01", "sf0.001")]
+    with ThreadPoolExecutor(4) as pool:
+        customers = list(pool.map(lambda wh: customer_mart_build(wh, output_root=out).count(), sources))
+    assert customers == [wh.dim_customers.count() for wh in sources]
+    assert spark.read.parquet(os.path.join(out, "mart", "customers")).count() in customers
