@@ -74,3 +74,13 @@ def test_overlapping_customer_tables_leave_one_runs_rows(spark):
         customers = list(pool.map(lambda wh: customer_mart_build(wh, output_root=out).count(), sources))
     assert customers == [wh.dim_customers.count() for wh in sources]
     assert spark.read.parquet(os.path.join(out, "mart", "customers")).count() in customers
+
+
+def test_overlapping_cleanups_leave_one_runs_rows(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sources = [Warehouse(spark, data_dir(name)) for name in ("sf0.01", "sf0.001", "sf0.01", "sf0.001")]
+    with ThreadPoolExecutor(4) as pool:
+        reports = list(pool.map(lambda wh: fact_repeat_cleanup(wh, output_root=out).collect(), sources))
+    assert reports[0] == reports[2] != reports[1] == reports[3]
+    for k, name in enumerate(("fact_order_items", "fact_payments", "fact_reviews")):
+        assert spark.read.parquet(os.path.join(out, "clean", name)).count() in {r[k].rows_out for r in reports}
