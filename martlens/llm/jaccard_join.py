@@ -29,8 +29,9 @@ from martlens.operators.lineage import written_table
 SHINGLE_WORDS, PERCENT = 5, 80
 # Sizes within a band differ by less than this factor.
 BAND = 1.6
-SKETCH_BITS = 256
-SKETCH = ", ".join(f"s{k} long" for k in range(SKETCH_BITS // 64))
+# A sketch tells sets apart whose allowed difference is well below half its bits: here sets of up to some 4,000 shingles.
+SKETCH_WORDS = 32
+SKETCH = ", ".join(f"s{k} long" for k in range(SKETCH_WORDS))
 
 
 def most_different(size: np.ndarray, percent: int) -> np.ndarray:
@@ -71,6 +72,17 @@ def block_keys(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.
     return key[order][keep], np.bincount(which, spare[which] + 1, len(sizes)).astype(np.int64)
 
 
+def parity_sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One row of SKETCH_WORDS integers per set; each shingle (sorted ``hashes`` in every set) flips one bit of them."""
+    sketch = np.zeros(len(sizes) * SKETCH_WORDS, np.uint64)
+    if len(hashes):
+        word = (hashes >> np.uint64(32)) * np.uint64(SKETCH_WORDS) >> np.uint64(32)
+        cell = np.repeat(np.arange(len(sizes)), sizes) * SKETCH_WORDS + word.astype(np.int64)
+        begins = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+        sketch[cell[begins]] = np.bitwise_xor.reduceat(np.uint64(1) << (hashes & np.uint64(63)), begins)
+    return sketch.view(np.int64).reshape(-1, SKETCH_WORDS)
+
+
 def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Per document: doc_id, n_shingles, set_id (null without words), the parity sketch and join keys."""
 
@@ -80,12 +92,10 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
             for first, last, raw, offsets in text_slices(batch.column("text")):
                 hashes, sizes = shingle_sets(*word_hashes(raw, offsets), shingle_words)
                 rows = last - first
-                row_of = np.repeat(np.arange(rows), sizes)
                 ends = np.concatenate(([0], np.cumsum(sizes)))
                 sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes), dtype=np.uint64)))
                 set_id = mix((sums[ends[1:]] - sums[ends[:-1]]) + sizes.astype(np.uint64)).view(np.int64)
-                bits = np.bincount(row_of * SKETCH_BITS + (hashes & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=rows * SKETCH_BITS)
-                sketch = np.packbits((bits & 1).astype(np.uint8).reshape(rows, SKETCH_BITS), axis=1).view(np.int64)
+                sketch = parity_sketches(hashes, sizes)
                 found, counts = block_keys(hashes, sizes, percent)
                 lists = pa.ListArray.from_arrays(np.concatenate(([0], np.cumsum(counts))).astype(np.int32), pa.array(found.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
@@ -99,7 +109,7 @@ def describe_sets(documents: DataFrame, shingle_words: int, percent: int) -> Dat
 def may_be_similar(percent: int) -> Column:
     """True unless sizes or sketches of the pair's sides ``a`` and ``b`` rule the link out."""
     size_a, size_b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    distance = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(1, SKETCH_BITS // 64)), F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))))
+    distance = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(1, SKETCH_WORDS)), F.bit_count(F.col("a.s0").bitwiseXOR(F.col("b.s0"))))
     return (F.least(size_a, size_b) * 100 >= F.greatest(size_a, size_b) * percent) & (distance * (100 + percent) <= (size_a + size_b) * (100 - percent))
 
 
@@ -139,7 +149,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     as a-z; a text of fewer words is one shingle.  Null, empty and blank texts are linked with nothing.
     """
     described = written_table(describe_sets(documents.where(F.col("doc_id").isNotNull()), shingle_words, percent))
-    sketch = [f"s{k}" for k in range(SKETCH_BITS // 64)]
+    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
     classes = written_table(
         described.where(F.col("set_id").isNotNull())
         .groupBy("set_id")
@@ -172,10 +182,12 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         "key", "set_id", F.coalesce("component", "set_id").alias("label")
     )
     open_ = labelled.withColumn("_low", F.min("label").over(by_key)).withColumn("_high", F.max("label").over(by_key)).where("_low < _high")
-    open_ = around_busiest_members(written_table(open_.select("key", "set_id", "label")))
-    open_ = written_table(open_.join(classes.drop("doc_id"), "set_id"))
+    open_ = written_table(around_busiest_members(written_table(open_.select("key", "set_id", "label"))))
+    hubs_of = open_.groupBy("set_id").agg(F.collect_set("hub").alias("hubs"))
+    open_ = written_table(open_.join(hubs_of, "set_id").join(classes.drop("doc_id"), "set_id"))
     apart = (F.col("a.hub") == F.col("b.hub")) & (F.col("a.set_id") < F.col("b.set_id")) & (F.col("a.label") != F.col("b.label"))
-    rest = open_.alias("a").join(open_.alias("b"), apart & may_be_similar(percent)).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    first_meeting = F.array_min(F.array_intersect("a.hubs", "b.hubs")) == F.col("a.hub")  # each pair once, not at every hub
+    rest = open_.alias("a").join(open_.alias("b"), apart & may_be_similar(percent) & first_meeting).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
     more = written_table(verified_links(rest, texts, shingle_words, percent))
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more), "a", "b")
