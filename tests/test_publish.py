@@ -8,7 +8,28 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from martlens.plans.publish import PUBLISHED, analysis_results_publish, business_questions_run, customer_mart_build, fact_repeat_cleanup, sales_mart_build
-from martlens.sources.warehouse import Warehouse
+from martlens.sources.warehouse import Warehouse, declared_schema
+
+
+def small_warehouse(spark, customers):
+    """Customers with one delivered order of one item, payment and review each; fact rows are loaded twice."""
+    rows, key = spark.range(customers), F.col("id")
+
+    def table(name, **values):
+        return rows.select(*(values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in declared_schema(name)))
+
+    facts = {
+        "fact_order_items": table("fact_order_items", order_id=key, order_item_id=F.lit(1), product_key=key, price=F.lit(5)),
+        "fact_payments": table("fact_payments", order_id=key, payment_seq=F.lit(1), value=F.lit(5)),
+        "fact_reviews": table("fact_reviews", review_id=key, order_id=key, score=F.lit(4)),
+    }
+    ordered = F.lit("2024-05-01 12:00:00")
+    return Warehouse(spark, tables={
+        "dim_customers": table("dim_customers", customer_key=key),
+        "dim_products": table("dim_products", product_key=key),
+        "fact_orders": table("fact_orders", order_id=key, customer_key=key, order_status=F.lit("delivered"), order_purchase_timestamp=ordered),
+        **{name: fact.unionAll(fact) for name, fact in facts.items()},
+    })
 
 
 def test_publish_replaces_tables_on_rerun(spark):
@@ -58,7 +79,7 @@ def test_sales_mart_keeps_every_item_once(spark):
 
 def test_customer_rows_stay_readable_when_the_table_is_replaced(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    large, small = (Warehouse(spark, data_dir(name)) for name in ("sf0.01", "sf0.001"))
+    large, small = small_warehouse(spark, 300), small_warehouse(spark, 20)
     first = customer_mart_build(large, output_root=out)
     second = customer_mart_build(small, output_root=out)
     assert first.count() == large.dim_customers.count()
@@ -69,7 +90,7 @@ def test_customer_rows_stay_readable_when_the_table_is_replaced(spark):
 
 def test_overlapping_customer_tables_leave_one_runs_rows(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sources = [Warehouse(spark, data_dir(name)) for name in ("sf0.01", "sf0.001", "sf0.01", "sf0.001")]
+    sources = [small_warehouse(spark, n) for n in (300, 20, 300, 20)]
     with ThreadPoolExecutor(4) as pool:
         customers = list(pool.map(lambda wh: customer_mart_build(wh, output_root=out).count(), sources))
     assert customers == [wh.dim_customers.count() for wh in sources]
@@ -78,7 +99,7 @@ def test_overlapping_customer_tables_leave_one_runs_rows(spark):
 
 def test_overlapping_cleanups_leave_one_runs_rows(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    sources = [Warehouse(spark, data_dir(name)) for name in ("sf0.01", "sf0.001", "sf0.01", "sf0.001")]
+    sources = [small_warehouse(spark, n) for n in (300, 20, 300, 20)]
     with ThreadPoolExecutor(4) as pool:
         reports = list(pool.map(lambda wh: fact_repeat_cleanup(wh, output_root=out).collect(), sources))
     assert reports[0] == reports[2] != reports[1] == reports[3]
